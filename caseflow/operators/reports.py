@@ -140,29 +140,78 @@ def turnaround_by_week(reportable: DataFrame) -> DataFrame:
 def daily_counts_dense(reportable: DataFrame) -> DataFrame:
     """The daily report on a gap-free calendar from the first to the last collection date.
 
-    The calendar is generated from the date bounds with ``sequence`` and
-    ``explode``; it holds one row per day, so it is joined to the daily
-    aggregate (also one row per day) without touching person-level data.
+    Each date present in the report expands into itself plus the empty days
+    up to the next present date (``lead`` over the small daily table, then
+    ``sequence`` and ``explode``). The empty days carry zero counts and the
+    running totals of the day before, so no window ever runs over the
+    calendar, which can span centuries when a source holds far-off dates.
     """
-    daily = daily_counts(reportable)
-    bounds = daily.agg(F.min("lab_collection_date").alias("lo"), F.max("lab_collection_date").alias("hi"))
-    calendar = bounds.where(F.col("lo").isNotNull()).select(
-        F.explode(F.sequence("lo", "hi", F.expr("interval 1 day"))).alias("lab_collection_date")
+    cases = cases_by_date(reportable)
+    nxt = F.lead("lab_collection_date").over(Window.orderBy("lab_collection_date"))
+    spans = cases.withColumn("__next", nxt)
+    gap_end = F.date_sub(F.col("__next"), 1)
+    gaps = spans.where(F.col("__next").isNotNull() & (F.datediff("__next", "lab_collection_date") > 1)).select(
+        F.explode(F.sequence(F.date_add("lab_collection_date", 1), gap_end, F.expr("interval 1 day")))
+        .alias("lab_collection_date"),
+        *[F.lit(0).cast("bigint").alias(c) for c in
+          ("negative_per_day", "positive_per_day", "unknown_per_day", "all_test_per_day")],
+        F.lit(None).cast("double").alias("pct_pos_per_day"),
+        *CUMULATIVE_COLUMNS,
     )
-    dense = calendar.join(daily, "lab_collection_date", "left")
-    zeros = {c: F.coalesce(F.col(c), F.lit(0).cast("bigint")) for c in
-             ("negative_per_day", "positive_per_day", "unknown_per_day", "all_test_per_day")}
-    dense = dense.withColumns(zeros)
-    return add_running_totals(dense)
+    return cases.unionByName(gaps)
 
 
 def rolling_7day_positivity(reportable: DataFrame) -> DataFrame:
-    """Seven-day rolling positivity for every day between the first and last collection date."""
-    dense = daily_counts_dense(reportable)
-    w = Window.orderBy("lab_collection_date").rowsBetween(-6, Window.currentRow)
-    out = dense.select(
+    """Seven-day rolling positivity for every day between the first and last collection date.
+
+    Each present date adds its counts to the seven days it covers; these
+    contributions are summed per day and joined to the gap-free calendar.
+    """
+    daily = daily_counts(reportable)
+    spread = daily.select(
+        F.explode(F.sequence("lab_collection_date", F.date_add("lab_collection_date", 6),
+                             F.expr("interval 1 day"))).alias("lab_collection_date"),
+        "positive_per_day", "all_test_per_day",
+    )
+    sums = spread.groupBy("lab_collection_date").agg(
+        F.sum("positive_per_day").alias("positive_7d"), F.sum("all_test_per_day").alias("all_test_7d")
+    )
+    calendar = daily_counts_dense(reportable).select("lab_collection_date")
+    out = calendar.join(sums, "lab_collection_date", "left").select(
         "lab_collection_date",
-        F.sum("positive_per_day").over(w).alias("positive_7d"),
-        F.sum("all_test_per_day").over(w).alias("all_test_7d"),
+        F.coalesce("positive_7d", F.lit(0)).cast("bigint").alias("positive_7d"),
+        F.coalesce("all_test_7d", F.lit(0)).cast("bigint").alias("all_test_7d"),
     )
     return out.withColumn("pct_pos_7d", ratio_half_even(F.col("positive_7d"), F.col("all_test_7d")))
+
+def cases_by_zip(reportable_zip: DataFrame) -> DataFrame:
+    """People per five-character ZIP prefix and final status (``zip`` of the chosen record)."""
+    with_zip = reportable_zip.withColumn("zip5", F.substring("zip", 1, 5))
+    return status_table(with_zip, ["zip5"]).select("zip5", "negative", "positive", "unknown", "total", "pct_pos")
+
+
+AGE_BANDS = ((0, 17, "0-17"), (18, 49, "18-49"), (50, 64, "50-64"), (65, None, "65+"))
+
+
+def age_band_expr(age, dob, default_dob: str):
+    band = F.when(dob == F.lit(default_dob).cast("date"), "unknown").when(age < 0, "unknown")
+    for lo, hi, label in AGE_BANDS:
+        cond = age >= lo if hi is None else (age >= lo) & (age <= hi)
+        band = band.when(cond, label)
+    return band.otherwise("unknown")
+
+
+def cases_by_age_band(reportable: DataFrame, default_dob: str = C.DEFAULT_DOB) -> DataFrame:
+    from caseflow.functions import whole_years
+
+    age = whole_years(F.col("dob"), F.col("lab_collection_date"))
+    banded = reportable.withColumn("age_band", age_band_expr(age, F.col("dob"), default_dob))
+    return status_table(banded, ["age_band"]).select("age_band", "negative", "positive", "unknown", "total")
+
+
+def cases_by_demographics(reportable_demo: DataFrame) -> DataFrame:
+    """Registry people per sex, race and ethnicity of their chosen record, by final status."""
+    reg = reportable_demo.where(F.col("source") == "registry")
+    return status_table(reg, ["sex", "race", "ethnicity"]).select(
+        "sex", "race", "ethnicity", "negative", "positive", "unknown", "total"
+    )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseflow.operators import cleaning, linking, reports
+from caseflow.operators import audits, cleaning, labs, linking, persons, quality, reports, versions
 from caseflow.plans.pipeline import CaseReport
 from caseflow.sources.tables import Feeds
 
@@ -100,3 +100,213 @@ def complete_days(spark: SparkSession, folder: str) -> DataFrame:
 
 def turnaround_stats(spark: SparkSession, folder: str) -> DataFrame:
     return _report(spark, folder).turnaround
+
+
+# ---- audits ------------------------------------------------------------------
+
+def audit_domains(spark: SparkSession, folder: str) -> DataFrame:
+    r = _report(spark, folder)
+    return audits.audit_domains(r.registry, r.vendor_only)
+
+
+def audit_lab_recode(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.audit_lab_recode(_report(spark, folder).labs)
+
+
+def audit_status_rules(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.audit_status_rules(_report(spark, folder).linked_status)
+
+
+def audit_people_by_status(spark: SparkSession, folder: str) -> DataFrame:
+    r = _report(spark, folder)
+    return audits.audit_people_by_status(r.linked_status, r.combined)
+
+
+def audit_status_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    r = _report(spark, folder)
+    return audits.audit_status_funnel(r.person_status, r.persons, r.reportable)
+
+
+def audit_missing_dates(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.audit_missing_dates(_report(spark, folder).persons)
+
+
+def audit_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.audit_duplicates(_report(spark, folder).reportable)
+
+
+# ---- raw-feed quality -----------------------------------------------------------
+
+def parse_registry_dates(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.parse_registry_dates(Feeds.from_folder(spark, folder).registry)
+
+
+def parse_lab_dates(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.parse_lab_dates(Feeds.from_folder(spark, folder).labs)
+
+
+def parse_vendor_times(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.parse_vendor_times(Feeds.from_folder(spark, folder).vendor)
+
+
+def date_parse_failures(spark: SparkSession, folder: str) -> DataFrame:
+    f = Feeds.from_folder(spark, folder)
+    return quality.date_parse_failures(f.registry, f.labs, f.vendor)
+
+
+def _raw_tables(spark: SparkSession, folder: str) -> dict:
+    f = Feeds.from_folder(spark, folder, with_deltas=True)
+    return {"incidents": f.registry, "lab_reports": f.labs, "vendor_tests": f.vendor,
+            "registry_deltas": f.deltas}
+
+
+def column_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.column_completeness(_raw_tables(spark, folder))
+
+
+def exact_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.exact_duplicate_rows(_raw_tables(spark, folder))
+
+
+def duplicate_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_incidents(Feeds.from_folder(spark, folder).registry)
+
+
+def quarantine_bad_rows(spark: SparkSession, folder: str) -> DataFrame:
+    bad, _ = quality.quarantine_split(Feeds.from_folder(spark, folder).registry)
+    return bad
+
+
+def normalize_result_text(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.normalize_result_text(Feeds.from_folder(spark, folder).labs)
+
+
+def serology_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.serology_summary(Feeds.from_folder(spark, folder).labs)
+
+
+def unclassified_result_texts(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.unclassified_result_texts(_report(spark, folder).labs)
+
+
+# ---- lab-side reports -----------------------------------------------------------
+
+def labs_per_incident(spark: SparkSession, folder: str) -> DataFrame:
+    r = _report(spark, folder)
+    return labs.labs_per_incident(r.registry, r.labs)
+
+
+def orphan_lab_reports(spark: SparkSession, folder: str) -> DataFrame:
+    r = _report(spark, folder)
+    return labs.orphan_lab_reports(r.feeds.registry, r.labs)
+
+
+def incidents_without_labs(spark: SparkSession, folder: str) -> DataFrame:
+    r = _report(spark, folder)
+    return labs.incidents_without_labs(r.registry, r.labs)
+
+
+def facility_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
+    return labs.facility_daily_volume(_report(spark, folder).labs)
+
+
+def late_lab_reports(spark: SparkSession, folder: str) -> DataFrame:
+    return labs.late_lab_reports(_report(spark, folder).labs)
+
+
+def reporting_delay_triangle(spark: SparkSession, folder: str) -> DataFrame:
+    return labs.reporting_delay_triangle(_report(spark, folder).registry)
+
+
+# ---- person-level reviews -------------------------------------------------------
+
+def persons_multiple_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    return persons.persons_multiple_incidents(_report(spark, folder).registry)
+
+
+def repeat_vendor_testers(spark: SparkSession, folder: str) -> DataFrame:
+    return persons.repeat_vendor_testers(_report(spark, folder).vendor)
+
+
+def status_conversions(spark: SparkSession, folder: str) -> DataFrame:
+    return persons.status_conversions(_report(spark, folder).combined)
+
+
+def vendor_registry_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    r = _report(spark, folder)
+    return persons.vendor_registry_overlap(r.vendor, r.registry)
+
+
+def person_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    return persons.person_timeline(_report(spark, folder).combined)
+
+
+def negative_turnaround_records(spark: SparkSession, folder: str) -> DataFrame:
+    return persons.negative_turnaround_records(_report(spark, folder).reportable)
+
+
+# ---- report breakdowns ----------------------------------------------------------
+
+def cases_by_date_by_jurisdiction(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.cases_by_date(_report(spark, folder).reportable_with(["lhj"]), by=["lhj"])
+
+
+def cases_by_date_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.cases_by_date(_report(spark, folder).reportable, by=["source"])
+
+
+def cases_by_zip(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.cases_by_zip(_report(spark, folder).reportable_with(["zip"]))
+
+
+def cases_by_age_band(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.cases_by_age_band(_report(spark, folder).reportable)
+
+
+def cases_by_demographics(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.cases_by_demographics(_report(spark, folder).reportable_with(["sex", "race", "ethnicity"]))
+
+
+def weekly_case_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.weekly_case_counts(_report(spark, folder).reportable)
+
+
+def daily_counts_dense(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.daily_counts_dense(_report(spark, folder).reportable)
+
+
+def rolling_7day_positivity(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.rolling_7day_positivity(_report(spark, folder).reportable)
+
+
+def turnaround_by_performing_lab(spark: SparkSession, folder: str) -> DataFrame:
+    rep = _report(spark, folder).reportable_with(["performing_lab"])
+    return reports.turnaround_stats(rep, by=["performing_lab"]).select(
+        "performing_lab", *reports.TURNAROUND_COLUMNS)
+
+
+def turnaround_by_week(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.turnaround_by_week(_report(spark, folder).reportable)
+
+
+# ---- registry versions ----------------------------------------------------------
+
+def _versions_input(spark: SparkSession, folder: str):
+    f = Feeds.from_folder(spark, folder, with_deltas=True)
+    return f.registry, f.deltas
+
+
+def registry_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    return versions.registry_upsert(*_versions_input(spark, folder))
+
+
+def registry_as_of(spark: SparkSession, folder: str, as_of: str = "2020-10-01 00:00:00") -> DataFrame:
+    return versions.registry_as_of(*_versions_input(spark, folder), as_of=as_of)
+
+
+def status_change_history(spark: SparkSession, folder: str) -> DataFrame:
+    return versions.status_change_history(*_versions_input(spark, folder))
+
+
+def registry_change_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return versions.registry_change_summary(*_versions_input(spark, folder))
