@@ -7,11 +7,17 @@ operators, wired by ``CaseReport``.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow.operators import audits, cleaning, labs, linking, persons, quality, reports, versions
+from caseflow.plans import jobs
 from caseflow.plans.pipeline import CaseReport
+from caseflow.session import new_work_dir
+from caseflow.sources import publish, staging
+from caseflow.sources.delimited import read_export, write_delimited
 from caseflow.sources.tables import Feeds
 
 
@@ -310,3 +316,82 @@ def status_change_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def registry_change_summary(spark: SparkSession, folder: str) -> DataFrame:
     return versions.registry_change_summary(*_versions_input(spark, folder))
+
+
+# ---- jobs, staging and publishing ----------------------------------------------
+
+DEFAULT_RUN_TIME = datetime(2021, 3, 2, 6, 0)
+
+
+def _vendor_staged(spark: SparkSession, f: Feeds, out: str, export_dir: str | None = None,
+                   export_max_rows: int = 100_000) -> jobs.VendorStaging:
+    return jobs.vendor_staging_job(spark, f.vendor, f.cities, f.zips, out, export_dir, export_max_rows)
+
+
+def vendor_staging(spark: SparkSession, folder: str) -> DataFrame:
+    """The vendor job: stage residents, list doubtful addresses, export residents."""
+    out = new_work_dir(spark, "vendor_staging")
+    return _vendor_staged(spark, Feeds.from_folder(spark, folder), out, export_dir=f"{out}/export").staged
+
+
+def stage_vendor_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    f = Feeds.from_folder(spark, folder)
+    path = f"{new_work_dir(spark, 'stage')}/vendor_staged"
+    staging.stage_write(cleaning.clean_vendor(f.vendor, f.cities, f.zips), path)
+    return staging.stage_read(spark, path)
+
+
+def export_vendor_csv(spark: SparkSession, folder: str, max_rows: int = 100_000) -> DataFrame:
+    f = Feeds.from_folder(spark, folder)
+    path = f"{new_work_dir(spark, 'export')}/vendor_clean"
+    write_delimited(cleaning.clean_vendor(f.vendor, f.cities, f.zips), path, ",", max_rows=max_rows)
+    return read_export(spark, path)
+
+
+def daily_case_report(spark: SparkSession, folder: str, run_time: datetime | None = None,
+                      out_dir: str | None = None, publish_complete_days: bool = False) -> DataFrame:
+    """The whole daily job; returns the published daily report."""
+    out = out_dir or new_work_dir(spark, "daily_case_report")
+    f = Feeds.from_folder(spark, folder)
+    staged = _vendor_staged(spark, f, f"{out}/_vendor").staged
+    run = jobs.daily_case_report_job(spark, f, out, run_time or datetime.now(), vendor_staged=staged,
+                                     publish_complete_days=publish_complete_days)
+    return run.cases_by_date
+
+
+def publish_reports(spark: SparkSession, folder: str, run_time: datetime = DEFAULT_RUN_TIME,
+                    out_dir: str | None = None) -> DataFrame:
+    """Run the daily job and describe the four files it published."""
+    out = out_dir or new_work_dir(spark, "publish_reports")
+    f = Feeds.from_folder(spark, folder)
+    staged = _vendor_staged(spark, f, f"{out}/_vendor").staged
+    run = jobs.daily_case_report_job(spark, f, out, run_time, vendor_staged=staged)
+    return publish.published_frame(spark, run.published)
+
+
+class StopRun(RuntimeError):
+    """Raised by a step hook to stop a run part-way."""
+
+
+def daily_report_restart(spark: SparkSession, folder: str, run_time: datetime = DEFAULT_RUN_TIME,
+                         stop_after: str = "published_cases") -> DataFrame:
+    """Stop the daily job after ``stop_after``, start it again, and start it a third time.
+
+    Returns what the last run published; the published files equal those of
+    one uninterrupted run.
+    """
+    out = new_work_dir(spark, "daily_report_restart")
+    f = Feeds.from_folder(spark, folder)
+
+    def stop(step: str) -> None:
+        if step == stop_after:
+            raise StopRun(step)
+
+    staged = _vendor_staged(spark, f, f"{out}/_vendor").staged
+    try:
+        jobs.daily_case_report_job(spark, f, out, run_time, vendor_staged=staged, on_step=stop)
+    except StopRun:
+        pass
+    jobs.daily_case_report_job(spark, f, out, run_time, vendor_staged=staged)
+    run = jobs.daily_case_report_job(spark, f, out, run_time, vendor_staged=staged)
+    return publish.published_frame(spark, run.published)
