@@ -66,6 +66,17 @@ def publish_report(spark: SparkSession, df: DataFrame, out_dir: str, report: str
     return [Published(report, "current", f"{report}.csv", n), Published(report, "archive", archive_name, n)]
 
 
+def publish_current(spark: SparkSession, df: DataFrame, out_dir: str, report: str,
+                    order_by: str | None = "lab_collection_date") -> Published:
+    """Replace ``<report>.csv`` with ``df`` in one rename (no archive copy)."""
+    out = out_dir.rstrip("/")
+    staging = f"{out}/{STAGING}/{report}_current"
+    part = _write_single_csv(spark, df, order_by, staging)
+    files.rename_replacing(spark, part, f"{out}/{report}.csv")
+    files.remove_own(spark, staging)
+    return Published(report, "current", f"{report}.csv", df.count())
+
+
 def published_frame(spark: SparkSession, rows: list[Published]) -> DataFrame:
     return spark.createDataFrame(
         [(r.report, r.copy, r.name, int(r.n_rows)) for r in rows],
