@@ -12,7 +12,19 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseflow.operators import audits, cleaning, labs, linking, persons, quality, reports, versions
+from caseflow.operators import (
+    approx,
+    audits,
+    cleaning,
+    labs,
+    linking,
+    matching,
+    modeling,
+    persons,
+    quality,
+    reports,
+    versions,
+)
 from caseflow.plans import jobs
 from caseflow.plans.pipeline import CaseReport
 from caseflow.session import new_work_dir
@@ -395,3 +407,48 @@ def daily_report_restart(spark: SparkSession, folder: str, run_time: datetime =
     jobs.daily_case_report_job(spark, f, out, run_time, vendor_staged=staged)
     run = jobs.daily_case_report_job(spark, f, out, run_time, vendor_staged=staged)
     return publish.published_frame(spark, run.published)
+
+
+# ---- approximate monitoring -------------------------------------------------------
+
+def approx_distinct_persons_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_distinct_persons_per_day(_report(spark, folder).combined)
+
+
+def approx_turnaround_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_turnaround_quantiles(_report(spark, folder).reportable)
+
+
+def approx_top_result_texts(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.top_result_texts(_report(spark, folder).labs)
+
+
+# ---- person matching ------------------------------------------------------------
+
+def fuzzy_person_match(spark: SparkSession, folder: str) -> DataFrame:
+    r = _report(spark, folder)
+    return matching.fuzzy_person_match(r.registry, r.vendor)
+
+
+def person_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    r = _report(spark, folder)
+    return matching.person_clusters(spark, r.combined, r.registry)
+
+
+# ---- estimates ------------------------------------------------------------------
+
+def nowcast_recent_cases(spark: SparkSession, folder: str) -> DataFrame:
+    return modeling.nowcast_recent_cases(_report(spark, folder).registry)
+
+
+def forecast_daily_cases(spark: SparkSession, folder: str) -> DataFrame:
+    return modeling.forecast_daily_cases(_report(spark, folder).cases_by_date)
+
+
+def positivity_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    rep = _report(spark, folder).reportable_with(["lhj", "performing_lab"])
+    return modeling.positivity_anomalies(rep)
+
+
+def result_text_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    return modeling.result_text_classifier(_report(spark, folder).labs)

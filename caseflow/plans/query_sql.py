@@ -465,3 +465,24 @@ cls AS (SELECT CASE
     WHEN IncidentID IN (SELECT IncidentID FROM diff) THEN 'changed'
     ELSE 'unchanged' END AS change FROM ids)
 SELECT change, CAST(count(*) AS BIGINT) AS n FROM cls GROUP BY change"""
+
+# ---- person matching ------------------------------------------------------------
+
+
+def _trim_sql(col: str) -> str:
+    return f"regexp_replace({col}, '^{WS_CLASS}+|{WS_CLASS}+$', '', 'g')"
+
+
+FUZZY_PERSON_MATCH_SQL = with_pipeline(f"""
+, rk AS (SELECT DISTINCT first_name, last_name, dob FROM clean_registry
+         WHERE first_name IS NOT NULL AND last_name IS NOT NULL AND dob IS NOT NULL),
+vk AS (SELECT DISTINCT first_name, last_name, dob FROM clean_vendor
+       WHERE first_name IS NOT NULL AND last_name IS NOT NULL AND dob IS NOT NULL),
+p AS (SELECT r.first_name AS reg_first_name, r.last_name AS reg_last_name,
+             v.first_name AS vendor_first_name, v.last_name AS vendor_last_name, r.dob,
+             CAST(levenshtein({_trim_sql('r.first_name')}, {_trim_sql('v.first_name')}) AS INTEGER) AS first_distance,
+             CAST(levenshtein({_trim_sql('r.last_name')}, {_trim_sql('v.last_name')}) AS INTEGER) AS last_distance
+      FROM rk r JOIN vk v ON r.dob = v.dob)
+SELECT * FROM p
+WHERE first_distance <= 1 AND last_distance <= 1
+  AND NOT (reg_first_name = vendor_first_name AND reg_last_name = vendor_last_name)""")
