@@ -1,32 +1,19 @@
-"""Join helpers that keep broadcasting behind a size check."""
+"""Lookup joins against small reference lists."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup list, in rows, that is shipped to every executor.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only when it holds at most ``max_rows`` rows.
-
-    The count is an action over the lookup table alone (a county list or a
-    code list). A larger table is returned as it is, and the join falls back
-    to a shuffle join that scales with the data.
-    """
-    if df.isStreaming:
-        return df
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def lookup_flag(df: DataFrame, col: str, values: DataFrame, value_col: str, flag: str) -> DataFrame:
     """Add integer ``flag``: 1 when ``df[col]`` equals some ``values[value_col]``, else 0.
 
     The list is made distinct and non-null first, so the left join never
-    multiplies rows; a null ``col`` gets 0.
+    multiplies rows; a null ``col`` gets 0. No broadcast is forced: Spark
+    broadcasts the list only when its size estimate (or, under adaptive
+    execution, its measured size) is below ``spark.sql.autoBroadcastJoinThreshold``
+    and otherwise falls back to a shuffle join, so a long list stays safe.
     """
     marker = f"__{flag}_hit"
     listed = (
@@ -34,6 +21,5 @@ def lookup_flag(df: DataFrame, col: str, values: DataFrame, value_col: str, flag
         .where(F.col(marker).isNotNull())
         .distinct()
     )
-    listed = broadcast_if_small(listed)
     joined = df.join(listed, df[col] == listed[marker], "left")
     return joined.withColumn(flag, F.when(F.col(marker).isNotNull(), 1).otherwise(0).cast("int")).drop(marker)

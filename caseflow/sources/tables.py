@@ -19,9 +19,27 @@ CITIES_TABLE = "county_cities"
 ZIPS_TABLE = "county_zips"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One parquet table ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the session has cores.
+
+    A feed that arrives as one small file (one parquet row group) scans in a
+    single task, and the regular-expression cleaning fused into that scan
+    then runs on one core. Such a scan is dealt round-robin to the session's
+    default parallelism. A large input already splits into at least that
+    many partitions and is returned unchanged, so at cluster scale this adds
+    no shuffle. Catalyst still prunes columns and pushes filters below the
+    repartition into the parquet reader.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
+    """One parquet table ``<folder>/<name>.parquet`` (optionally spread over the cores)."""
+    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return spread_small_input(df) if spread else df
 
 
 @dataclass
@@ -36,12 +54,14 @@ class Feeds:
     deltas: DataFrame | None = None
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str, with_deltas: bool = False) -> "Feeds":
+    def from_folder(cls, spark: SparkSession, folder: str, with_deltas: bool = False,
+                    spread: bool = True) -> "Feeds":
+        """The feeds of ``folder``; the large feeds are spread when they scan too narrowly."""
         return cls(
-            registry=read_table(spark, folder, REGISTRY_TABLE),
-            labs=read_table(spark, folder, LABS_TABLE),
-            vendor=read_table(spark, folder, VENDOR_TABLE),
+            registry=read_table(spark, folder, REGISTRY_TABLE, spread),
+            labs=read_table(spark, folder, LABS_TABLE, spread),
+            vendor=read_table(spark, folder, VENDOR_TABLE, spread),
             cities=read_table(spark, folder, CITIES_TABLE),
             zips=read_table(spark, folder, ZIPS_TABLE),
-            deltas=read_table(spark, folder, DELTAS_TABLE) if with_deltas else None,
+            deltas=read_table(spark, folder, DELTAS_TABLE, spread) if with_deltas else None,
         )
