@@ -26,7 +26,8 @@ COMBINED_COLUMNS = (
 )
 
 # Registry and lab columns that reports split by; vendor rows carry only zip.
-PAYLOAD_COLUMNS = ("lhj", "zip", "sex", "race", "ethnicity", "performing_lab")
+# Their order is also the final tie-break between equally early records.
+PAYLOAD_COLUMNS = ("performing_lab", "lhj", "zip", "sex", "race", "ethnicity")
 
 SOURCE_REGISTRY = "registry"
 SOURCE_VENDOR = "vendor"

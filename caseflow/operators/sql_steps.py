@@ -201,7 +201,8 @@ ranked AS (
       ORDER BY c.lab_collection_date ASC NULLS LAST,
                CASE WHEN c.source = 'registry' THEN 0 ELSE 1 END,
                c.record_id ASC, c.lab_result_date ASC NULLS LAST,
-               c.performing_lab ASC NULLS LAST) AS rn
+               c.performing_lab ASC NULLS LAST, c.lhj ASC NULLS LAST, c.zip ASC NULLS LAST,
+               c.sex ASC NULLS LAST, c.race ASC NULLS LAST, c.ethnicity ASC NULLS LAST) AS rn
   FROM combined_wide c JOIN person_status p
     ON c.first_name IS NOT DISTINCT FROM p.first_name
    AND c.last_name IS NOT DISTINCT FROM p.last_name

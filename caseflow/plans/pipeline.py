@@ -93,11 +93,22 @@ class CaseReport:
     def reportable(self) -> DataFrame:
         return resolution.reportable_persons(self.persons)
 
-    def reportable_with(self, payload) -> DataFrame:
-        """Reportable people with extra columns of their chosen record."""
+    @cached_property
+    def reportable_wide(self) -> DataFrame:
+        """Reportable people with the split-by columns of their chosen record.
+
+        All split-by columns take part in the tie-break, in one fixed order,
+        so every breakdown reads the same chosen record.
+        """
+        payload = linking.PAYLOAD_COLUMNS
         chosen = resolution.chosen_records(self.combined_with(payload), payload=payload)
         return resolution.reportable_persons(chosen)
 
+    def reportable_with(self, payload) -> DataFrame:
+        """Reportable people with some split-by columns of their chosen record."""
+        keep = [c for c in self.reportable_wide.columns if c not in linking.PAYLOAD_COLUMNS or c in payload]
+        return self.reportable_wide.select(*keep)
+
     # ---- reports -------------------------------------------------------
     @cached_property
     def cases_by_date(self) -> DataFrame:

@@ -98,9 +98,31 @@ def _plain(v):
     return v
 
 
+LARGE_RESULT = 200_000
+
+
+def _assert_same_in_duckdb(df, con, sql):
+    """Multiset comparison inside DuckDB, for results too large to compare in Python."""
+    folder = tempfile.mkdtemp(prefix="caseflow-cmp-")
+    df.write.mode("overwrite").parquet(folder)
+    got = f"(SELECT * FROM read_parquet('{folder}/*.parquet'))"
+    exp = f"({sql})"
+    n_got = con.execute(f"SELECT count(*) FROM {got}").fetchall()[0][0]
+    n_exp = con.execute(f"SELECT count(*) FROM {exp}").fetchall()[0][0]
+    assert n_got == n_exp, f"row counts differ: {n_got} vs {n_exp}"
+    diff = con.execute(f"SELECT count(*) FROM ({got} EXCEPT ALL {exp})").fetchall()[0][0]
+    assert diff == 0, f"{diff} rows differ"
+
+
 def assert_same_rows(df, con, sql, columns=None):
     """The DataFrame and the DuckDB statement return the same multiset of rows."""
     got_cols = df.columns
+    n_exp = con.execute(f"SELECT count(*) FROM ({sql})").fetchall()[0][0]
+    if n_exp > LARGE_RESULT:
+        exp_cols = [d[0] for d in con.execute(f"SELECT * FROM ({sql}) LIMIT 0").description]
+        assert got_cols == exp_cols, f"columns differ: {got_cols} vs {exp_cols}"
+        _assert_same_in_duckdb(df, con, sql)
+        return
     expected = con.execute(sql)
     exp_cols = [d[0] for d in expected.description]
     exp_rows = expected.fetchall()
