@@ -6,7 +6,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseflow import config as C
-from caseflow.functions import parse_mdy_slash
+from caseflow.functions import contains_any, parse_mdy_dash, parse_mdy_slash, ratio_half_even, strip_upper
+from caseflow.operators.cleaning import lab_status_expr
+
+# Test-name keywords (upper-cased) that place a lab report in a test family,
+# checked in this order; antibody names are checked first because some
+# also mention the method.
+TEST_FAMILIES = (
+    ("antibody", ("IGG", "IGM", "IGA", " AB ", "ANTIBOD")),
+    ("antigen", ("ANTIGEN",)),
+    ("PCR", ("PCR",)),
+    ("NAA", ("NAA",)),
+)
 
 
 def labs_per_incident(registry_clean: DataFrame, labs_clean: DataFrame) -> DataFrame:
@@ -87,3 +98,33 @@ def reporting_delay_triangle(registry_clean: DataFrame) -> DataFrame:
         "lab_collection_date", "delay_days", "n",
         F.sum(F.coalesce(F.col("k"), F.lit(0))).over(w).cast("bigint").alias("cum_n"),
     )
+
+
+def test_family_expr(test):
+    """Family of a raw test name: antibody, antigen, PCR, NAA, other, or unknown when null."""
+    name = F.upper(test)
+    fam = F.when(test.isNull(), "unknown")
+    for family, words in TEST_FAMILIES:
+        fam = fam.when(contains_any(name, words), family)
+    return fam.otherwise("other")
+
+
+def lab_volume_by_test_type(labs_raw: DataFrame) -> DataFrame:
+    """Lab reports per result date and test family, antibody tests included, with positivity.
+
+    ``pct_pos`` is positives over conclusive (positive or negative) reports,
+    rounded to two decimals with halves to even; null when none is conclusive.
+    """
+    org = strip_upper(F.col("ResultedOrganism"))
+    res = strip_upper(F.col("Results"))
+    status = lab_status_expr(org, res)
+    rows = labs_raw.select(parse_mdy_dash(F.col("ResultDate")).alias("elr_result_date"),
+                           test_family_expr(F.col("ResultedTest")).alias("test_family"),
+                           status.alias("lab_status"))
+    counts = rows.groupBy("elr_result_date", "test_family").agg(
+        F.count(F.lit(1)).alias("n_reports"),
+        F.count_if(F.col("lab_status") == C.POSITIVE).alias("n_positive"),
+        F.count_if(F.col("lab_status") == C.NEGATIVE).alias("n_negative"),
+    )
+    return counts.withColumn(
+        "pct_pos", ratio_half_even(F.col("n_positive"), F.col("n_positive") + F.col("n_negative")))

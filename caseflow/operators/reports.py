@@ -215,3 +215,19 @@ def cases_by_demographics(reportable_demo: DataFrame) -> DataFrame:
     return status_table(reg, ["sex", "race", "ethnicity"]).select(
         "sex", "race", "ethnicity", "negative", "positive", "unknown", "total"
     )
+
+
+def persons_by_city(reportable_city: DataFrame, cities: DataFrame) -> DataFrame:
+    """Reportable people per residence city of their chosen record, with a county-list flag.
+
+    The city is upper-cased and stripped of surrounding white space, so
+    spellings differing only in case share a row; ``in_county`` is 1 when the
+    city is on the county city list.
+    """
+    from caseflow.functions import strip_upper
+    from caseflow.operators.joins import lookup_flag
+
+    normal = reportable_city.withColumn("city", strip_upper(F.col("city")))
+    table = status_table(normal, ["city"])
+    flagged = lookup_flag(table, "city", cities, "city", "in_county")
+    return flagged.select("city", "negative", "positive", "unknown", "total", "pct_pos", "in_county")

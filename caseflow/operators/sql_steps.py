@@ -168,11 +168,11 @@ COMBINED_CTE = """
 combined_all AS (
   SELECT 'registry' AS source, CAST(incident_id AS VARCHAR) AS record_id, first_name, last_name, dob,
          case_status, lab_collection_date, lab_result_date,
-         lhj, zip, sex, race, ethnicity, performing_lab
+         lhj, zip, sex, race, ethnicity, performing_lab, city
   FROM linked_status
   UNION ALL
   SELECT 'vendor', vendor_id, first_name, last_name, dob, case_status, lab_collection_date,
-         lab_result_date, NULL, zip, NULL, NULL, NULL, NULL
+         lab_result_date, NULL, zip, NULL, NULL, NULL, NULL, city
   FROM vendor_only
 ),
 combined_wide AS (
@@ -202,7 +202,8 @@ ranked AS (
                CASE WHEN c.source = 'registry' THEN 0 ELSE 1 END,
                c.record_id ASC, c.lab_result_date ASC NULLS LAST,
                c.performing_lab ASC NULLS LAST, c.lhj ASC NULLS LAST, c.zip ASC NULLS LAST,
-               c.sex ASC NULLS LAST, c.race ASC NULLS LAST, c.ethnicity ASC NULLS LAST) AS rn
+               c.sex ASC NULLS LAST, c.race ASC NULLS LAST, c.ethnicity ASC NULLS LAST,
+               c.city ASC NULLS LAST) AS rn
   FROM combined_wide c JOIN person_status p
     ON c.first_name IS NOT DISTINCT FROM p.first_name
    AND c.last_name IS NOT DISTINCT FROM p.last_name
@@ -211,7 +212,7 @@ ranked AS (
 ),
 persons_wide AS (
   SELECT first_name, last_name, dob, case_status AS final_stat, source, record_id,
-         lab_collection_date, lab_result_date, lhj, zip, sex, race, ethnicity, performing_lab
+         lab_collection_date, lab_result_date, lhj, zip, sex, race, ethnicity, performing_lab, city
   FROM ranked WHERE rn = 1
 ),
 persons AS (

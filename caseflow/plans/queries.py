@@ -452,3 +452,16 @@ def positivity_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 
 def result_text_classifier(spark: SparkSession, folder: str) -> DataFrame:
     return modeling.result_text_classifier(_report(spark, folder).labs)
+
+
+# ---- further reports ------------------------------------------------------------
+
+def lab_volume_by_test_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily lab volume and positivity by test family (PCR, NAA, antigen, antibody)."""
+    return labs.lab_volume_by_test_type(Feeds.from_folder(spark, folder).labs)
+
+
+def persons_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Reportable people per normalised residence city, flagged when on the county list."""
+    r = _report(spark, folder)
+    return reports.persons_by_city(r.reportable_with(["city"]), r.feeds.cities)

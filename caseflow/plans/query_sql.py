@@ -486,3 +486,33 @@ p AS (SELECT r.first_name AS reg_first_name, r.last_name AS reg_last_name,
 SELECT * FROM p
 WHERE first_distance <= 1 AND last_distance <= 1
   AND NOT (reg_first_name = vendor_first_name AND reg_last_name = vendor_last_name)""")
+
+# ---- further reports ------------------------------------------------------------
+
+LAB_VOLUME_BY_TEST_TYPE_SQL = f"""
+WITH t AS (
+  SELECT {mdy_sql('ResultDate', '-')} AS elr_result_date,
+         CASE WHEN ResultedTest IS NULL THEN 'unknown'
+              WHEN regexp_matches(upper(ResultedTest), 'IGG|IGM|IGA| AB |ANTIBOD') THEN 'antibody'
+              WHEN contains(upper(ResultedTest), 'ANTIGEN') THEN 'antigen'
+              WHEN contains(upper(ResultedTest), 'PCR') THEN 'PCR'
+              WHEN contains(upper(ResultedTest), 'NAA') THEN 'NAA'
+              ELSE 'other' END AS test_family,
+         {lab_status_sql(strip_upper_sql('ResultedOrganism'), strip_upper_sql('Results'))} AS lab_status
+  FROM lab_reports),
+g AS (SELECT elr_result_date, test_family, CAST(count(*) AS BIGINT) AS n_reports,
+             CAST(count(*) FILTER (WHERE lab_status = 'Positive') AS BIGINT) AS n_positive,
+             CAST(count(*) FILTER (WHERE lab_status = 'Negative') AS BIGINT) AS n_negative
+      FROM t GROUP BY ALL)
+SELECT *, {pct_sql('n_positive', '(n_positive + n_negative)')} AS pct_pos FROM g"""
+
+PERSONS_BY_CITY_SQL = with_pipeline(f"""
+, g AS (SELECT {strip_upper_sql('city')} AS city,
+          CAST(count(*) FILTER (WHERE final_stat = 'Negative') AS BIGINT) AS negative,
+          CAST(count(*) FILTER (WHERE final_stat = 'Positive') AS BIGINT) AS positive,
+          CAST(count(*) FILTER (WHERE final_stat = 'Unknown') AS BIGINT) AS unknown,
+          CAST(count(*) AS BIGINT) AS total
+        FROM reportable_wide GROUP BY 1)
+SELECT city, negative, positive, unknown, total, {pct_sql('positive', 'total')} AS pct_pos,
+       CAST(CASE WHEN city IN (SELECT city FROM county_cities) THEN 1 ELSE 0 END AS INTEGER) AS in_county
+FROM g""")

@@ -7,6 +7,8 @@ from caseflow.plans import query_sql as S
 from tests.conftest import assert_same_rows
 
 CASES = [
+    ("lab_volume_by_test_type", S.LAB_VOLUME_BY_TEST_TYPE_SQL),
+    ("persons_by_city", S.PERSONS_BY_CITY_SQL),
     ("audit_domains", S.AUDIT_DOMAINS_SQL),
     ("audit_duplicates", S.AUDIT_DUPLICATES_SQL),
     ("audit_lab_recode", S.AUDIT_LAB_RECODE_SQL),
