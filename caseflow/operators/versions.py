@@ -28,29 +28,35 @@ def base_versions(incidents: DataFrame) -> DataFrame:
     )
 
 
-def delta_versions(deltas: DataFrame, as_of=None) -> DataFrame:
-    """Distinct re-extract rows, optionally only those extracted at or before ``as_of``."""
+def delta_rows(deltas: DataFrame, as_of=None) -> DataFrame:
+    """Re-extract rows, optionally only those extracted at or before ``as_of`` (pushed to the scan)."""
     rows = deltas.select(*VERSION_COLUMNS)
     if as_of is not None:
         rows = rows.where(F.col("extracted_at") <= F.lit(as_of).cast("timestamp_ntz"))
-    return rows.distinct()
+    return rows
 
 
-def newest_versions(base: DataFrame, deltas: DataFrame) -> DataFrame:
-    """Current rows: the newest re-extract per incident, else its distinct base rows."""
+def newest_versions(incidents: DataFrame, deltas: DataFrame) -> DataFrame:
+    """Current rows: the newest re-extract per incident, else its distinct base rows.
+
+    Re-extract rows equal in incident and extract time are copies, so
+    ``max_by`` picks the one newest image without de-duplicating first; only
+    the base rows of incidents no re-extract touched are made distinct.
+    """
     image = F.struct(*[F.col(c) for c in VERSION_COLUMNS])
     latest = deltas.groupBy("IncidentID").agg(F.max_by(image, "extracted_at").alias("v"))
     latest = latest.select(*[F.col(f"v.{c}").alias(c) for c in VERSION_COLUMNS])
-    untouched = base.join(deltas.select("IncidentID").distinct(), "IncidentID", "left_anti")
+    touched = deltas.select("IncidentID").distinct()
+    untouched = base_versions(incidents.join(touched, "IncidentID", "left_anti"))
     return latest.unionByName(untouched.select(*VERSION_COLUMNS))
 
 
 def registry_upsert(incidents: DataFrame, deltas: DataFrame) -> DataFrame:
-    return newest_versions(base_versions(incidents), delta_versions(deltas))
+    return newest_versions(incidents, delta_rows(deltas))
 
 
 def registry_as_of(incidents: DataFrame, deltas: DataFrame, as_of: str = "2020-10-01 00:00:00") -> DataFrame:
-    return newest_versions(base_versions(incidents), delta_versions(deltas, as_of))
+    return newest_versions(incidents, delta_rows(deltas, as_of))
 
 
 def status_change_history(incidents: DataFrame, deltas: DataFrame) -> DataFrame:

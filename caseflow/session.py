@@ -24,6 +24,25 @@ RECOMMENDED_CONF = {
 }
 
 
+def cluster_conf(input_bytes: int, target_partition_bytes: int = 256 << 20) -> dict:
+    """Settings for a cluster run over ``input_bytes`` of feed data.
+
+    Shuffle partitions are sized so each holds about ``target_partition_bytes``
+    before adaptive execution coalesces the small ones; scans split files at
+    128 MiB. Skewed join partitions (a hot incident or person) are split when
+    they exceed five times the median and 256 MiB.
+    """
+    partitions = max(200, -(-input_bytes // target_partition_bytes))
+    return {
+        **RECOMMENDED_CONF,
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(128 << 20),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(256 << 20),
+    }
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "caseflow",
                   extra: dict | None = None) -> SparkSession:
     """A session with the recommended settings (for local runs and tests)."""
