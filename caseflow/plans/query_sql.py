@@ -516,3 +516,27 @@ PERSONS_BY_CITY_SQL = with_pipeline(f"""
 SELECT city, negative, positive, unknown, total, {pct_sql('positive', 'total')} AS pct_pos,
        CAST(CASE WHEN city IN (SELECT city FROM county_cities) THEN 1 ELSE 0 END AS INTEGER) AS in_county
 FROM g""")
+
+# ---- jobs and staging -----------------------------------------------------------
+# These queries write and read files; their rows are the batch answers below.
+
+VENDOR_STAGING_SQL = CLEAN_VENDOR_SQL
+STAGE_VENDOR_ROUND_TRIP_SQL = CLEAN_VENDOR_SQL
+DAILY_CASE_REPORT_SQL = CASES_BY_DATE_SQL
+
+EXPORT_VENDOR_CSV_SQL = with_pipeline("""
+SELECT vendor_id, last_name, first_name, strftime(dob, '%Y-%m-%d') AS dob, age, address, apt_no, city, state,
+       zip, strftime(lab_result_date, '%Y-%m-%d') AS lab_result_date,
+       strftime(lab_collection_date, '%Y-%m-%d') AS lab_collection_date, case_status
+FROM clean_vendor""")
+
+_PUBLISHED_SQL = with_reports("""
+SELECT 'cases_by_date' AS report, 'current' AS copy, 'cases_by_date.csv' AS name,
+       CAST((SELECT count(*) FROM cases_by_date) AS BIGINT) AS n_rows
+UNION ALL SELECT 'cases_by_date', 'archive', 'archive/cases_by_date_20210302_0600.csv',
+       CAST((SELECT count(*) FROM cases_by_date) AS BIGINT)
+UNION ALL SELECT 'lab_tt_result_stats', 'current', 'lab_tt_result_stats.csv', CAST(1 AS BIGINT)
+UNION ALL SELECT 'lab_tt_result_stats', 'archive', 'archive/lab_tt_result_stats_20210302_0600.csv', CAST(1 AS BIGINT)""")
+PUBLISH_REPORTS_SQL = _PUBLISHED_SQL
+DAILY_REPORT_RESTART_SQL = _PUBLISHED_SQL
+

@@ -7,6 +7,12 @@ from caseflow.plans import query_sql as S
 from tests.conftest import assert_same_rows
 
 CASES = [
+    ("vendor_staging", S.VENDOR_STAGING_SQL),
+    ("stage_vendor_round_trip", S.STAGE_VENDOR_ROUND_TRIP_SQL),
+    ("export_vendor_csv", S.EXPORT_VENDOR_CSV_SQL),
+    ("daily_case_report", S.DAILY_CASE_REPORT_SQL),
+    ("publish_reports", S.PUBLISH_REPORTS_SQL),
+    ("daily_report_restart", S.DAILY_REPORT_RESTART_SQL),
     ("lab_volume_by_test_type", S.LAB_VOLUME_BY_TEST_TYPE_SQL),
     ("persons_by_city", S.PERSONS_BY_CITY_SQL),
     ("audit_domains", S.AUDIT_DOMAINS_SQL),
