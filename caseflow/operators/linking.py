@@ -72,11 +72,11 @@ def link_labs(registry_clean: DataFrame, labs_clean: DataFrame, cfg: RuleConfig
     labs = labs_clean.where(F.col("incident_id").isNotNull())
     matched = reg.join(labs, "incident_id", "inner")
     lab_ids = labs.select("incident_id").distinct()
-    unmatched = reg.join(lab_ids, "incident_id", "left_anti")
-    for c in LAB_COLUMNS[1:]:
-        unmatched = unmatched.withColumn(c, F.lit(None).cast(labs.schema[c].dataType))
     order = [name for name, _ in REGISTRY_COLUMNS] + list(LAB_COLUMNS[1:])
-    linked = matched.select(*order).unionByName(unmatched.select(*order))
+    lab_types = {f.name: f.dataType for f in labs.schema.fields if f.name != "incident_id"}
+    unmatched = reg.join(lab_ids, "incident_id", "left_anti").select(
+        *[F.col(c) if c not in lab_types else F.lit(None).cast(lab_types[c]).alias(c) for c in order])
+    linked = matched.select(*order).unionByName(unmatched)
     return linked.withColumns({
         "lab_collection_date": F.coalesce("lab_collection_date", "elr_lab_collect"),
         "lab_result_date": F.coalesce("lab_result_date", "elr_result_date"),

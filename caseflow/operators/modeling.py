@@ -82,8 +82,9 @@ def forecast_daily_cases(cases: DataFrame, as_of=None, window_days: int = 28, ho
         as_of_col = cases.where(F.col("all_test_per_day") * 10 >= peak).select(F.max("lab_collection_date")).scalar()
     else:
         as_of_col = F.lit(as_of).cast("date")
-    days = cases.select(F.explode(F.sequence(F.date_sub(as_of_col, window_days - 1), as_of_col,
-                                             F.expr("interval 1 day"))).alias("lab_collection_date")).limit(window_days)
+    days = cases.sparkSession.range(1).select(
+        F.explode(F.sequence(F.date_sub(as_of_col, window_days - 1), as_of_col,
+                             F.expr("interval 1 day"))).alias("lab_collection_date"))
     daily = days.join(cases.select("lab_collection_date", "positive_per_day", "all_test_per_day"),
                       "lab_collection_date", "left").fillna(0, ["positive_per_day", "all_test_per_day"])
     t = F.datediff(F.col("lab_collection_date"), F.date_sub(as_of_col, window_days - 1)).cast("double")

@@ -20,18 +20,19 @@ ZIPS_TABLE = "county_zips"
 
 
 def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the session has cores.
+    """Spread a scan made of far fewer files than the session has cores.
 
-    A feed that arrives as one small file (one parquet row group) scans in a
-    single task, and the regular-expression cleaning fused into that scan
-    then runs on one core. Such a scan is dealt round-robin to the session's
-    default parallelism. A large input already splits into at least that
-    many partitions and is returned unchanged, so at cluster scale this adds
-    no shuffle. Catalyst still prunes columns and pushes filters below the
-    repartition into the parquet reader.
+    A feed that arrives as one small file (typically one parquet row group)
+    is read by a single task, and the regular-expression cleaning fused into
+    that scan then runs on one core. Such a scan is dealt round-robin to the
+    session's default parallelism. A large input arrives as many files and
+    is returned unchanged, so at cluster scale this adds no shuffle. The
+    file list comes from the catalog listing (no data is read), and Catalyst
+    still prunes columns and pushes filters below the repartition into the
+    parquet reader.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= cores:
+    if len(df.inputFiles()) * 2 <= cores:
         return df.repartition(cores)
     return df
 

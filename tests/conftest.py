@@ -132,6 +132,7 @@ def assert_same_rows(df, con, sql, columns=None):
     exp = sorted(_row_tuple(r) for r in exp_rows)
     assert len(got) == len(exp), f"row counts differ: {len(got)} vs {len(exp)}"
     if got != exp:
-        missing = [r for r in exp if r not in set(got)][:5]
-        extra = [r for r in got if r not in set(exp)][:5]
+        got_set, exp_set = set(got), set(exp)
+        missing = [r for r in exp if r not in got_set][:5]
+        extra = [r for r in got if r not in exp_set][:5]
         raise AssertionError(f"rows differ; expected-not-got {missing}; got-not-expected {extra}")
