@@ -88,7 +88,7 @@ def _headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for content in batch["content"]:
             rows = read_first_sheet(content)
             out.append([h for h in rows[0] if h is not None] if rows else [])
-        yield pd.DataFrame({"header": out})
+        yield pd.DataFrame({"path": batch["path"], "header": out})
 
 
 def _rows_fn(columns: Sequence[str]):
@@ -113,15 +113,20 @@ def ingest_workbooks(spark: SparkSession, folder: str, columns: Sequence[str] |
     """One row per data row of every workbook's first sheet, columns named by its header row.
 
     Without ``columns`` the header rows are read first (one short task per
-    workbook, one header each back to the Spark driver) and the result has
-    the union of their names in first-seen order.
+    workbook; each distinct header goes back to the Spark driver once) and
+    the result has the union of their names, in the order they first appear
+    when the workbooks are taken by path.
     """
     files = (
         spark.read.format("binaryFile").option("pathGlobFilter", pattern)
         .option("recursiveFileLookup", True).load(folder).select("path", "content")
     )
     if columns is None:
-        heads = files.mapInPandas(_headers, "header array<string>").distinct().collect()
+        heads = (
+            files.mapInPandas(_headers, "path string, header array<string>")
+            .groupBy("header").agg(F.min("path").alias("first_path"))
+            .orderBy("first_path").collect()
+        )
         seen: list[str] = []
         for row in heads:
             for h in row["header"]:
