@@ -127,6 +127,7 @@ def redact(docs: DataFrame, text: str = "text") -> DataFrame:
     Of overlapping spans the one that starts first names the kind, and all of what they cover goes. A null
     text stays null.
     """
+    place = docs.columns.index(text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = anchors()

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseflow.llm import near_duplicates, packing, personal_data, quality, token_files
+from caseflow.llm import language_model, near_duplicates, packing, pages, personal_data, quality, token_files
 from caseflow.llm.bpe import Bpe
 from caseflow.llm.spans import slices
 from caseflow.session import new_work_dir
@@ -75,3 +75,14 @@ def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Class of near duplicates and number of links of every document."""
     return near_duplicates.near_duplicates(documents(spark, folder))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    return pages.extract_main_text(spark.read.parquet(f"{folder}/pages.parquet"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores every document with a model of nine tenths of them, chosen by a checksum of doc_id."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    return language_model.score_texts(documents(spark, folder), held_out)
