@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from caseflow.llm.spans import mix, word_hashes
 from caseflow.llm.tables import written
 
-BLOCK_DOCS = 4096
+BLOCK_DOCS = 2048
 DISCOUNTED = 5
 """Counts up to this one are discounted by Good-Turing."""
 
