@@ -98,7 +98,7 @@ def judge(docs: DataFrame, carry: list[str] | None = None) -> DataFrame:
         near = with_distance(fit, groups)
         subset = join_groups(near, share(near, SUBSET, "limit")).where("distance <= limit")
         groups = written(estimate(subset), "estimates")
-    groups = join_groups(groups, share(with_distance(fit, groups), 0.5, "median"))
+    groups = written(join_groups(groups, share(with_distance(fit, groups), 0.5, "median")), "estimates")  # of known size
     farthest = FARTHEST * F.greatest(F.col("median") / MEDIAN_DISTANCE, F.lit(1.0))
     regular = F.coalesce(F.col("distance") <= farthest, F.lit(True))
     return with_distance(rows, groups).select("row", "stats", "base_failed", (~F.col("base_failed") & regular).alias("kept"))
