@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 def ratio_half_even(num: Column, den: Column, scale: int = 2) -> Column:
     """``num / den`` rounded to ``scale`` decimals, halves to even; null when ``den`` is 0.
 
-    The division is done in exact decimal arithmetic before rounding, so a
-    true half such as 1/8 = 0.125 rounds to 0.12 rather than being pushed
-    either way by binary floating point.
+    Both are whole numbers. The quotient and remainder decide the last digit, so
+    no intermediate value is rounded, however large the denominator.
     """
-    exact = F.try_divide(num.cast("decimal(38,0)"), den.cast("decimal(38,0)"))
-    return F.bround(exact, scale).cast("double")
+    scaled = num.cast("bigint") * 10**scale
+    whole = F.call_function("div", scaled, F.nullif(den.cast("bigint"), F.lit(0)))
+    rest = (scaled - whole * den) * 2
+    up = (rest > den) | ((rest == den) & (whole % 2 == 1))
+    return (whole + up.cast("bigint")) / F.lit(10.0**scale)

@@ -103,6 +103,7 @@ SPACED_LAB_NAMES = {
     "Local Organism Description": "LocalOrganismDescription",
     "Abnormal Flag": "AbnormalFlag",
 }
+LAB_EXTRACT_COLUMNS = ("IncidentID", "DtCreate", "Disease", "Results", *SPACED_LAB_NAMES.values())
 
 
 def require_columns(df: DataFrame, required, feed: str) -> DataFrame:

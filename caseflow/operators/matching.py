@@ -10,10 +10,6 @@ from pyspark.sql import functions as F
 from caseflow.functions import strip_ws
 from caseflow.operators.linking import PERSON_KEY, SOURCE_REGISTRY
 
-# Upper bound on rounds of the connected-components loop; it converges in
-# O(log^2 n) rounds, far below this.
-MAX_COMPONENT_ROUNDS = 100
-
 
 def deletion_variants(name: Column) -> Column:
     """The name itself and every string made by deleting one of its characters.
@@ -106,7 +102,7 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
         work_root(spark)
     current = edges.select("u", "v").where(F.col("u") != F.col("v")).distinct().checkpoint()
     before = _fingerprint(current)
-    for _ in range(MAX_COMPONENT_ROUNDS):
+    while True:
         current = _small_star(_large_star(current)).checkpoint()
         after = _fingerprint(current)
         if after == before:

@@ -72,14 +72,12 @@ def forecast_daily_cases(cases: DataFrame, as_of=None, window_days: int = 28, ho
     """Forecast positive and total people per day from a log-linear trend of recent days.
 
     Fits ``log(1 + y) = a + b t`` by least squares over the ``window_days``
-    calendar days up to ``as_of`` (default: the last collection date not
-    after the latest date with at least a tenth of the busiest day's
-    people), days without people counting as zero, and extends it
+    calendar days up to ``as_of`` (default: the last reported
+    collection date), days without people counting as zero, and extends it
     ``horizon`` days ahead.
     """
     if as_of is None:
-        peak = cases.select(F.max("all_test_per_day")).scalar()
-        as_of_col = cases.where(F.col("all_test_per_day") * 10 >= peak).select(F.max("lab_collection_date")).scalar()
+        as_of_col = cases.select(F.max("lab_collection_date")).scalar()
     else:
         as_of_col = F.lit(as_of).cast("date")
     days = cases.sparkSession.range(1).select(
@@ -111,14 +109,15 @@ def forecast_daily_cases(cases: DataFrame, as_of=None, window_days: int = 28, ho
 
 # ---- anomalies -----------------------------------------------------------------
 
-def positivity_anomalies(reportable_wide: DataFrame, baseline_days: int = 28, z_limit: float = 3.0,
-                         min_people: int = 5) -> DataFrame:
+def positivity_anomalies(reportable_wide: DataFrame, baseline_days: int = 28, z_limit: float = 3.0) -> DataFrame:
     """Days whose positivity departs from the trailing baseline, overall, per jurisdiction and per lab.
 
     For each (dimension, group, collection date) the baseline is the pooled
     positivity of the ``baseline_days`` days before it in the same group;
-    a day is flagged when its binomial z-score exceeds ``z_limit`` with at
-    least ``min_people`` people that day. The window runs over one row per
+    a day is flagged when its score exceeds ``z_limit``. The score compares
+    arcsines of square roots (Anscombe's transform), which is close to a normal
+    deviate for any number of people, and half a case and half a non-case are
+    added to the baseline, so a jump from 0% or 100% has a score too. The window runs over one row per
     group and day, after aggregation.
     """
     pos = F.col("final_stat") == C.POSITIVE
@@ -133,13 +132,13 @@ def positivity_anomalies(reportable_wide: DataFrame, baseline_days: int = 28, z_
     w = Window.partitionBy("dimension", "group_value").orderBy(day_no).rangeBetween(-baseline_days, -1)
     with_base = daily.withColumns({
         "base_pos": F.sum("positive").over(w), "base_total": F.sum("total").over(w)})
-    p0 = F.col("base_pos") / F.col("base_total")
+    p0 = (F.col("base_pos") + 0.5) / (F.col("base_total") + 1)
     p = F.col("positive") / F.col("total")
-    se = F.sqrt(p0 * (1 - p0) / F.col("total"))
+    seen = F.asin(F.sqrt((F.col("positive") + 0.375) / (F.col("total") + 0.75)))
     scored = with_base.withColumns({
-        "pct_pos": p, "baseline_pct_pos": p0,
-        "z_score": F.when(se > 0, (p - p0) / se)})
-    flagged = scored.where((F.col("total") >= min_people) & (F.abs(F.col("z_score")) >= z_limit))
+        "pct_pos": p, "baseline_pct_pos": F.col("base_pos") / F.col("base_total"),
+        "z_score": 2 * F.sqrt(F.col("total") + 0.5) * (seen - F.asin(F.sqrt(p0)))})
+    flagged = scored.where(F.abs(F.col("z_score")) >= z_limit)
     return flagged.select("dimension", "group_value", "lab_collection_date", "positive", "total",
                           "pct_pos", "baseline_pct_pos", "z_score")
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from caseflow.config import DEFAULT, RuleConfig
 from caseflow.operators import cleaning, reports
 from caseflow.plans.pipeline import CaseReport
+from caseflow.session import new_work_dir
 from caseflow.sources import publish, staging
 from caseflow.sources.delimited import write_delimited
 from caseflow.sources.publish import Published
@@ -93,7 +94,7 @@ def daily_case_report_job(spark: SparkSession, feeds: Feeds, out_dir: str, run_t
     on_step("validated")
     out = out_dir.rstrip("/")
     stamp = publish.run_stamp(run_time)
-    work = f"{out}/_work/{stamp}"
+    work = new_work_dir(spark, f"daily-report-{stamp}")
     report = CaseReport(feeds, cfg, vendor_clean=vendor_staged, use_vendor=vendor_staged is not None)
     report.reportable.write.mode("overwrite").parquet(f"{work}/reportable")
     on_step("resolved")

@@ -191,8 +191,12 @@ def duplicate_incidents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_bad_rows(spark: SparkSession, folder: str) -> DataFrame:
-    bad, _ = quality.quarantine_split(Feeds.from_folder(spark, folder).registry)
-    return bad
+    """Writes the quarantined and the accepted incidents, and returns the quarantine table."""
+    path = new_work_dir(spark, "quarantine")
+    bad, accepted = quality.quarantine_split(Feeds.from_folder(spark, folder).registry)
+    staging.stage_write(accepted, f"{path}/accepted")
+    staging.stage_write(bad, f"{path}/quarantined")
+    return staging.stage_read(spark, f"{path}/quarantined")
 
 
 def normalize_result_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -315,7 +319,10 @@ def _versions_input(spark: SparkSession, folder: str):
 
 
 def registry_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    return versions.registry_upsert(*_versions_input(spark, folder))
+    """Writes the merged registry as the current table and returns it."""
+    path = f"{new_work_dir(spark, 'registry')}/current"
+    staging.stage_write(versions.registry_upsert(*_versions_input(spark, folder)), path)
+    return staging.stage_read(spark, path)
 
 
 def registry_as_of(spark: SparkSession, folder: str, as_of: str = "2020-10-01 00:00:00") -> DataFrame:

@@ -9,51 +9,78 @@ null token (``NA`` by default), becomes null.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import csv
+from collections.abc import Callable, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-_EDGE_BLANKS = r"^[ \t]+|[ \t]+$"
+_EDGE_BLANKS = r"\A[ \t]+|[ \t]+\z"
+
+
+def read_header(spark: SparkSession, path: str, sep: str) -> tuple[str, ...]:
+    """The column names in a file's first line; only that line is read."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    file = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(path))
+    stream = file.getFileSystem(conf).open(file)
+    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(file)
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(
+        codec.createInputStream(stream) if codec else stream, "UTF-8"))
+    try:
+        line = reader.readLine() or ""
+    finally:
+        reader.close()
+    return tuple(next(csv.reader([line.removeprefix("\ufeff")], delimiter=sep), []))
 
 
 def read_delimited(spark: SparkSession, paths: str | Sequence[str], sep: str, *,
                    trim: bool = True, null_tokens: Sequence[str] = ("NA",),
                    required: Sequence[str] = (), columns: Sequence[str] | None = None,
-                   multi_line: bool = True, feed: str = "extract") -> DataFrame:
-    """Read headered delimited files as strings, check required columns, normalise nulls.
-
-    ``multi_line`` lets quoted fields hold line breaks; Spark then reads each
-    file whole in one task, so large extracts should arrive as many files.
-    With ``columns`` the result holds those columns in that order (extra
-    columns in the files are ignored).
+                   multi_line: bool = False, feed: str = "extract",
+                   rename: Callable[[str], str] = str) -> DataFrame:
+    """Read headered delimited files as strings by column name, and normalise nulls.
+
+    Every file is read by its own header: files may order their columns
+    differently, and a column that only some files have is null for the others.
+    ``rename`` is applied to header names first. A file without a ``required``
+    column fails the read. ``multi_line`` lets quoted fields hold line breaks;
+    Spark then reads each file whole in one task. With ``columns`` the result
+    holds those columns in that order, and others in the files are ignored.
     """
-    reader = (
-        spark.read.option("header", True)
-        .option("sep", sep)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", multi_line)
-        .option("inferSchema", False)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-    )
-    df = reader.csv(list(paths) if not isinstance(paths, str) else paths)
-    missing = [c for c in required if c not in df.columns]
-    if missing:
-        raise ValueError(f"{feed} lacks required column {missing[0]!r} (missing: {missing})")
-    keep = list(columns) if columns is not None else df.columns
-    out = []
-    for c in keep:
-        if c not in df.columns:
-            out.append(F.lit(None).cast("string").alias(c))
-            continue
-        v = F.col(f"`{c}`")
-        if trim:
-            v = F.regexp_replace(v, _EDGE_BLANKS, "")
-        nulls = (v == "") | v.isin(list(null_tokens)) if null_tokens else (v == "")
-        out.append(F.when(~F.coalesce(nulls, F.lit(False)), v).alias(c))
-    return df.select(*out)
+    headers: dict[tuple[str, ...], list[str]] = {}
+    for path in spark.read.text(paths if isinstance(paths, str) else list(paths)).inputFiles():
+        headers.setdefault(read_header(spark, path, sep), []).append(path)
+    parts = []
+    for header, files in headers.items():
+        names = [rename(name.strip()) for name in header]
+        missing = [c for c in required if c not in names]
+        if missing:
+            raise ValueError(f"{feed} lacks required column {missing[0]!r} (missing: {missing}) in {files[0]}")
+        reader = (
+            spark.read.schema(StructType([StructField(f"c{i}", StringType()) for i in range(len(names))]))
+            .option("header", True)
+            .option("sep", sep)
+            .option("quote", '"')
+            .option("escape", '"')
+            .option("multiLine", multi_line)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+        )
+        kept = [(i, name) for i, name in enumerate(names) if columns is None or name in columns]
+        parts.append(reader.csv(files).select(*[_value(F.col(f"c{i}"), trim, null_tokens).alias(name) for i, name in kept]))
+    if not parts:
+        raise ValueError(f"{feed} has no files at {paths}")
+    df = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    if columns is None:
+        return df
+    return df.select(*[F.col(f"`{c}`") if c in df.columns else F.lit(None).cast("string").alias(c) for c in columns])
+
+
+def _value(field: Column, trim: bool, null_tokens: Sequence[str]) -> Column:
+    value = F.regexp_replace(field, _EDGE_BLANKS, "") if trim else field
+    return F.when(~F.coalesce(value.isin("", *null_tokens), F.lit(False)), value)
 
 
 def scan_tsv(spark: SparkSession, paths, **kw) -> DataFrame:
@@ -71,6 +98,15 @@ def scan_delimited(spark: SparkSession, paths, delim: str = "|", **kw) -> DataFr
     return read_delimited(spark, paths, delim, trim=False, **kw)
 
 
+def scan_vendor(spark: SparkSession, path: str, **kw) -> DataFrame:
+    """A vendor extract by its file ending: .csv is comma-separated, .tsv tab-separated, .txt and .psv use pipes."""
+    readers = {"csv": scan_csv, "tsv": scan_tsv, "txt": scan_delimited, "psv": scan_delimited}
+    ending = path.removesuffix(".gz").rpartition(".")[2].lower()
+    if ending not in readers:
+        raise ValueError(f"no reader for vendor files that end in {ending!r}; known: {sorted(readers)}")
+    return readers[ending](spark, path, **kw)
+
+
 def scan_inferred(spark: SparkSession, paths, sep: str = "\t", sampling_ratio: float = 0.1,
                   null_token: str = "NA") -> DataFrame:
     """Delimited extract whose column types are guessed from a sample of its rows.

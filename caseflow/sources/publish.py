@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from caseflow.sources import files
 from caseflow.sources.delimited import write_delimited
 
-STAGING = "_staging"
+STAGING = "_staging_"
 ARCHIVE = "archive"
 
 
@@ -54,12 +54,12 @@ def publish_report(spark: SparkSession, df: DataFrame, out_dir: str, report: str
     n = df.count()
     archive_name = f"{ARCHIVE}/{report}_{stamp}.csv"
     archive_path = f"{out}/{archive_name}"
-    if not files.exists(spark, archive_path):
-        staging = f"{out}/{STAGING}/{report}_{stamp}_archive"
-        part = _write_single_csv(spark, df, order_by, staging)
-        files.rename_if_absent(spark, part, archive_path)
-        files.remove_own(spark, staging)
-    staging = f"{out}/{STAGING}/{report}_{stamp}_current"
+    staging = f"{out}/{STAGING}{report}_{stamp}_archive"  # written anew in any case, so a stopped run leaves nothing
+    part = _write_single_csv(spark, df, order_by, staging)
+    if not files.rename_if_absent(spark, part, archive_path) and not files.exists(spark, archive_path):
+        raise RuntimeError(f"could not move {part} to {archive_path}")
+    files.remove_own(spark, staging)
+    staging = f"{out}/{STAGING}{report}_{stamp}_current"
     part = _write_single_csv(spark, df, order_by, staging)
     files.rename_replacing(spark, part, f"{out}/{report}.csv")
     files.remove_own(spark, staging)
@@ -70,7 +70,7 @@ def publish_current(spark: SparkSession, df: DataFrame, out_dir: str, report: st
                     order_by: str | None = "lab_collection_date") -> Published:
     """Replace ``<report>.csv`` with ``df`` in one rename (no archive copy)."""
     out = out_dir.rstrip("/")
-    staging = f"{out}/{STAGING}/{report}_current"
+    staging = f"{out}/{STAGING}{report}_current"
     part = _write_single_csv(spark, df, order_by, staging)
     files.rename_replacing(spark, part, f"{out}/{report}.csv")
     files.remove_own(spark, staging)

@@ -7,9 +7,14 @@ costs nothing until an action runs.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from caseflow.operators import cleaning
+from caseflow.sources.delimited import scan_tsv
 
 REGISTRY_TABLE = "incidents"
 LABS_TABLE = "lab_reports"
@@ -19,28 +24,9 @@ CITIES_TABLE = "county_cities"
 ZIPS_TABLE = "county_zips"
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a scan made of far fewer files than the session has cores.
-
-    A feed that arrives as one small file (typically one parquet row group)
-    is read by a single task, and the regular-expression cleaning fused into
-    that scan then runs on one core. Such a scan is dealt round-robin to the
-    session's default parallelism. A large input arrives as many files and
-    is returned unchanged, so at cluster scale this adds no shuffle. The
-    file list comes from the catalog listing (no data is read), and Catalyst
-    still prunes columns and pushes filters below the repartition into the
-    parquet reader.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if len(df.inputFiles()) * 2 <= cores:
-        return df.repartition(cores)
-    return df
-
-
-def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
-    """One parquet table ``<folder>/<name>.parquet`` (optionally spread over the cores)."""
-    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-    return spread_small_input(df) if spread else df
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One parquet table ``<folder>/<name>.parquet``."""
+    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 @dataclass
@@ -55,14 +41,29 @@ class Feeds:
     deltas: DataFrame | None = None
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str, with_deltas: bool = False,
-                    spread: bool = True) -> "Feeds":
-        """The feeds of ``folder``; the large feeds are spread when they scan too narrowly."""
+    def from_folder(cls, spark: SparkSession, folder: str, with_deltas: bool = False) -> "Feeds":
+        """The feeds of a folder of parquet tables."""
         return cls(
-            registry=read_table(spark, folder, REGISTRY_TABLE, spread),
-            labs=read_table(spark, folder, LABS_TABLE, spread),
-            vendor=read_table(spark, folder, VENDOR_TABLE, spread),
+            registry=read_table(spark, folder, REGISTRY_TABLE),
+            labs=read_table(spark, folder, LABS_TABLE),
+            vendor=read_table(spark, folder, VENDOR_TABLE),
             cities=read_table(spark, folder, CITIES_TABLE),
             zips=read_table(spark, folder, ZIPS_TABLE),
-            deltas=read_table(spark, folder, DELTAS_TABLE, spread) if with_deltas else None,
+            deltas=read_table(spark, folder, DELTAS_TABLE) if with_deltas else None,
         )
+
+    @classmethod
+    def from_extracts(cls, spark: SparkSession, registry: str | Sequence[str], labs: str | Sequence[str]) -> "Feeds":
+        """The registry and lab feeds from tab-separated extracts, as the source system exports them.
+
+        Lab headers may carry spaces. Columns that a file lacks are null, but a
+        missing required one fails naming the column.
+        """
+        incidents = scan_tsv(spark, registry, required=cleaning.REQUIRED_REGISTRY, feed="registry", multi_line=True)
+        reports = scan_tsv(spark, labs, required=cleaning.LAB_EXTRACT_COLUMNS, feed="labs", multi_line=True,
+                           rename=lambda name: cleaning.SPACED_LAB_NAMES.get(name, name))
+        ids = {c: F.col(c).cast("bigint") for c in ("IncidentID", "PersonId")}
+        for _, column in cleaning.REGISTRY_COLUMNS:
+            if column and column not in incidents.columns:
+                incidents = incidents.withColumn(column, F.lit(None).cast("string"))
+        return cls(incidents.withColumns(ids), reports.withColumn("IncidentID", ids["IncidentID"]), None, None, None)
