@@ -10,7 +10,7 @@ Kinds, in the order used for spans that start together:
 * ip: four numbers of at most 255
 * card: 14 to 19 digits, single spaces or hyphens between them, with a valid Luhn digit
 * phone: plus sign and 10 to 15 digits
-* login: web address that carries a user name and password
+* login: web address that carries a user name and password, up to its path
 * account: identifier with four or more digits after a cue such as "IBAN:" or "token ="
 """
 
