@@ -125,8 +125,8 @@ def roots(page: Page) -> set[int]:
     return {0}
 
 
-def template_candidates(page: Page) -> set[int]:
-    """Hashes of subtrees that may belong to a template: with text, apart from the article, and less than half the page."""
+def template_candidates(page: Page) -> dict[int, int]:
+    """Elements, with the hash of their subtree, that may belong to a template: with text, apart from the article, and less than half the page."""
     content = roots(page)
     holds, inside = set(content), []
     for i in content:
@@ -134,14 +134,15 @@ def template_candidates(page: Page) -> set[int]:
             holds.add(i)
     for i, parent in enumerate(page.parents):
         inside.append(i in content and content != {0} or parent >= 0 and inside[parent])
-    return {h for i, h in enumerate(page.hashes) if page.sizes[i] and i not in holds and not inside[i] and 2 * page.sizes[i] < page.sizes[0]}
+    return {i: h for i, h in enumerate(page.hashes) if page.sizes[i] and i not in holds and not inside[i] and 2 * page.sizes[i] < page.sizes[0]}
 
 
 def main_text(page: Page, template: frozenset[int]) -> str:
     """The article's blocks, white space folded, with an empty line between them."""
-    content, kept, removable = roots(page), [], template_candidates(page) & template if template else ()
+    content, kept = roots(page), []
+    repeated = {i for i, h in template_candidates(page).items() if h in template} if template else ()
     for i, parent in enumerate(page.parents):
-        gone = page.other[i] or page.hashes[i] in removable
+        gone = page.other[i] or i in repeated
         kept.append(not gone and (i in content or parent >= 0 and kept[parent]))
     blocks: dict[int, list[str]] = {}
     for node, block, text in page.pieces:
@@ -161,7 +162,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     def subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "html", 16 << 20):
-            found = Counter((h, x) for h, t in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist(), strict=True) for x in template_candidates(parse(t or "")))
+            found = Counter((h, x) for h, t in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist(), strict=True) for x in set(template_candidates(parse(t or "")).values()))
             yield pa.RecordBatch.from_arrays([
                 pa.array([h for h, _ in found], pa.string()), pa.array([x for _, x in found], pa.int64()), pa.array(list(found.values()), pa.int64())], names=["host", "subtree", "pages"])
 
