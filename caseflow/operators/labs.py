@@ -6,17 +6,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseflow import config as C
-from caseflow.functions import contains_any, parse_mdy_dash, parse_mdy_slash, ratio_half_even, strip_upper
+from caseflow.functions import parse_mdy_dash, parse_mdy_slash, ratio_half_even, strip_upper
 from caseflow.operators.cleaning import lab_status_expr
 
-# Test-name keywords (upper-cased) that place a lab report in a test family,
-# checked in this order; antibody names are checked first because some
-# also mention the method.
+# Whole words of the upper-cased test name that place a lab report in a test family,
+# checked in this order; antibody names come first because some also mention the method.
 TEST_FAMILIES = (
-    ("antibody", ("IGG", "IGM", "IGA", " AB ", "ANTIBOD")),
-    ("antigen", ("ANTIGEN",)),
-    ("PCR", ("PCR",)),
-    ("NAA", ("NAA",)),
+    ("antibody", r"\b(IGG|IGM|IGA|AB|ABS|ANTIBODY|ANTIBODIES)\b"),
+    ("antigen", r"\b(AG|ANTIGEN|ANTIGENS)\b"),
+    ("PCR", r"\b(PCR|RTPCR|QPCR)\b"),
+    ("NAA", r"\b(NAA|NAAT)\b"),
 )
 
 
@@ -105,7 +104,7 @@ def test_family_expr(test):
     name = F.upper(test)
     fam = F.when(test.isNull(), "unknown")
     for family, words in TEST_FAMILIES:
-        fam = fam.when(contains_any(name, words), family)
+        fam = fam.when(name.rlike(words), family)
     return fam.otherwise("other")
 
 

@@ -28,8 +28,6 @@ COMBINED_COLUMNS = (
 # Registry and lab columns that reports split by; vendor rows carry only zip.
 # Their order is also the final tie-break between equally early records.
 PAYLOAD_COLUMNS = ("performing_lab", "lhj", "zip", "sex", "race", "ethnicity", "city")
-# Payload columns the vendor rows have too; the others are null for vendor rows.
-VENDOR_PAYLOAD = ("zip", "city")
 
 SOURCE_REGISTRY = "registry"
 SOURCE_VENDOR = "vendor"
@@ -109,9 +107,8 @@ def combined_records(linked_status: DataFrame, vendor_only_rows: DataFrame | Non
                      payload: Sequence[str] = (), cfg: RuleConfig = DEFAULT) -> DataFrame:
     """Registry and vendor-only rows in one table, with optional extra columns.
 
-    ``payload`` names registry or lab columns to carry along (vendor rows
-    carry their ZIP and city and null for the rest) for reports that split
-    by them.
+    ``payload`` names registry or lab columns to carry along for reports that
+    split by them; vendor rows have null for those they lack.
     """
     reg = linked_status.select(
         F.lit(SOURCE_REGISTRY).alias("source"),
@@ -123,7 +120,7 @@ def combined_records(linked_status: DataFrame, vendor_only_rows: DataFrame | Non
     rows = reg
     if vendor_only_rows is not None:
         ven_payload = [
-            (F.col(c) if c in VENDOR_PAYLOAD else F.lit(None).cast(reg.schema[c].dataType)).alias(c)
+            (F.col(c) if c in vendor_only_rows.columns else F.lit(None).cast(reg.schema[c].dataType)).alias(c)
             for c in payload
         ]
         ven = vendor_only_rows.select(

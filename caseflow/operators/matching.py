@@ -28,38 +28,40 @@ def deletion_variants(name: Column) -> Column:
     )
 
 
-def _keys_with_variants(keys: DataFrame, prefix: str) -> DataFrame:
-    first = strip_ws(F.col("first_name"))
-    last = strip_ws(F.col("last_name"))
-    return keys.select(
-        F.col("first_name").alias(f"{prefix}_first_name"),
-        F.col("last_name").alias(f"{prefix}_last_name"),
-        F.col("dob").alias(f"{prefix}_dob"),
-        first.alias(f"{prefix}_first_trim"),
-        last.alias(f"{prefix}_last_trim"),
-        F.explode(deletion_variants(first)).alias("fv"),
-    ).select("*", F.explode(deletion_variants(F.col(f"{prefix}_last_trim"))).alias("lv"))
+def _variant_hashes(keys: DataFrame, id_name: str) -> DataFrame:
+    """Each key's id with a hash of its birth date and every pair of name variants."""
+    first, last = (deletion_variants(strip_ws(F.col(c))) for c in ("first_name", "last_name"))
+    return keys.select("id", "dob", F.explode(first).alias("fv"), last.alias("lasts")).select(
+        F.col("id").alias(id_name), "dob", "fv", F.explode("lasts").alias("lv")).select(
+        id_name, F.xxhash64("dob", "fv", "lv").alias("h"))
 
 
 def fuzzy_person_match(registry_clean: DataFrame, vendor_clean: DataFrame,
                        key: Sequence[str] = PERSON_KEY) -> DataFrame:
-    """Registry and vendor keys with equal birth date whose trimmed names are each within one edit."""
-    complete = [F.col(c).isNotNull() for c in key]
-    cond = complete[0] & complete[1] & complete[2]
-    reg = _keys_with_variants(registry_clean.where(cond).select(*key).distinct(), "reg")
-    ven = _keys_with_variants(vendor_clean.where(cond).select(*key).distinct(), "vendor")
-    pairs = reg.join(ven, (reg["reg_dob"] == ven["vendor_dob"]) & (reg["fv"] == ven["fv"]) & (reg["lv"] == ven["lv"]))
-    cols = ["reg_first_name", "reg_last_name", "vendor_first_name", "vendor_last_name", "reg_dob",
-            "reg_first_trim", "reg_last_trim", "vendor_first_trim", "vendor_last_trim"]
-    pairs = pairs.select(*cols).distinct()
-    first_d = F.levenshtein("reg_first_trim", "vendor_first_trim")
-    last_d = F.levenshtein("reg_last_trim", "vendor_last_trim")
+    """Registry and vendor keys with equal birth date whose trimmed names are each within one edit.
+
+    Candidates are found on hashes alone, two numbers a row; the names are
+    fetched for the candidates and compared then, which also drops the rare
+    pairs that only a hash brought together.
+    """
+
+    def distinct_keys(rows: DataFrame) -> DataFrame:
+        complete = rows.select(*key).dropna().distinct()
+        return complete.withColumn("id", F.xxhash64(*key))
+
+    reg, ven = distinct_keys(registry_clean), distinct_keys(vendor_clean)
+    pairs = _variant_hashes(reg, "reg_id").join(_variant_hashes(ven, "vendor_id"), "h").select(
+        "reg_id", "vendor_id").distinct()
+    named = pairs.join(reg.toDF("reg_first_name", "reg_last_name", "dob", "reg_id"), "reg_id").join(
+        ven.toDF("vendor_first_name", "vendor_last_name", "vendor_dob", "vendor_id"), "vendor_id")
+    scored = named.withColumns({
+        f"{part}_distance": F.levenshtein(strip_ws(F.col(f"reg_{part}_name")), strip_ws(F.col(f"vendor_{part}_name")))
+        for part in ("first", "last")})
     exact = (F.col("reg_first_name") == F.col("vendor_first_name")) & (F.col("reg_last_name") == F.col("vendor_last_name"))
-    scored = pairs.withColumns({"first_distance": first_d, "last_distance": last_d})
-    return scored.where((F.col("first_distance") <= 1) & (F.col("last_distance") <= 1) & ~exact).select(
-        "reg_first_name", "reg_last_name", "vendor_first_name", "vendor_last_name",
-        F.col("reg_dob").alias("dob"), "first_distance", "last_distance",
-    )
+    close = (F.col("first_distance") <= 1) & (F.col("last_distance") <= 1) & (F.col("dob") == F.col("vendor_dob"))
+    return scored.where(close & ~exact).select(
+        "reg_first_name", "reg_last_name", "vendor_first_name", "vendor_last_name", "dob",
+        "first_distance", "last_distance")
 
 
 # ---- connected components ----------------------------------------------------------

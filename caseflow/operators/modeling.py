@@ -11,59 +11,38 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseflow import config as C
-from caseflow.functions import parse_mdy_slash
 
 
 # ---- nowcasting ----------------------------------------------------------------
 
-def _incident_delays(registry_clean: DataFrame) -> DataFrame:
-    created = parse_mdy_slash(F.col("dt_create"))
-    rows = registry_clean.where(F.col("lab_collection_date").isNotNull() & created.isNotNull())
-    firsts = rows.groupBy("lab_collection_date", "incident_id").agg(
-        F.min(created).alias("created"))
-    return firsts.withColumn("delay_days", F.datediff("created", "lab_collection_date"))
+def nowcast_recent_cases(delays: DataFrame, horizon: int = 60, as_of=None) -> DataFrame:
+    """Estimated eventual numbers of people for collection dates still filling in.
 
-
-def nowcast_recent_cases(registry_clean: DataFrame, horizon: int = 60, as_of=None) -> DataFrame:
-    """Estimated eventual incident counts for collection dates still filling in.
-
-    Reporting triangle method (chain ladder). Only incidents created by
-    ``as_of`` are seen; by default ``as_of`` is the latest collection date
-    not after the latest creation date, i.e. the extract's own day. Over
-    collection dates at least ``horizon`` days before ``as_of``,
-    ``completeness(d)`` is the share of a date's incidents created within
-    ``d`` days. A recent date observed ``d`` days after collection is scaled
-    up by ``1 / completeness(d)``.
+    Reporting triangle method (chain ladder). ``delays`` has the people ``n`` per
+    collection date and ``delay_days`` until recorded. Only people recorded by
+    ``as_of`` are seen; by default that is the latest collection date not after
+    the latest recording day, i.e. the extract's own day. Over collection dates
+    at least ``horizon`` days before ``as_of``, ``completeness(d)`` is the share
+    of a date's people recorded within ``d`` days. A recent date observed ``d``
+    days after collection is scaled up by ``1 / completeness(d)``.
     """
-    delays = _incident_delays(registry_clean)
+    recorded = F.date_add("lab_collection_date", F.col("delay_days"))
     if as_of is None:
-        latest_created = delays.select(F.max("created")).scalar()
-        as_of_col = delays.where(F.col("lab_collection_date") <= latest_created).select(
-            F.max("lab_collection_date")).scalar()
+        latest = delays.select(F.max(recorded)).scalar()
+        as_of_col = delays.where(F.col("lab_collection_date") <= latest).select(F.max("lab_collection_date")).scalar()
     else:
         as_of_col = F.lit(as_of).cast("date")
-    seen = delays.where(F.col("created") <= as_of_col)
     age = F.datediff(as_of_col, F.col("lab_collection_date"))
-    mature = seen.where(age >= horizon)
-    total = mature.select(F.count(F.lit(1))).scalar()
-    per_delay = mature.where(F.col("delay_days") < horizon).groupBy("delay_days").agg(
-        F.count(F.lit(1)).alias("k"))
-    lowest = per_delay.select(F.min("delay_days")).scalar()
-    span = per_delay.select(F.explode(F.sequence(F.least(lowest, F.lit(0)), F.lit(horizon - 1))).alias("delay_days"))
-    dense = span.distinct().join(per_delay, "delay_days", "left")
-    window = Window.orderBy("delay_days").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    curve = dense.select(
-        F.col("delay_days").alias("days_since"),
-        (F.sum(F.coalesce("k", F.lit(0))).over(window) / total).alias("completeness"))
-    recent = seen.where((age < horizon) & (age >= 0)).groupBy("lab_collection_date").agg(
-        F.count(F.lit(1)).alias("observed"))
-    recent = recent.withColumn("days_since", F.datediff(as_of_col, F.col("lab_collection_date")))
-    joined = recent.join(curve, "days_since", "left")
-    return joined.select(
+    seen = delays.where(recorded <= as_of_col).withColumn("days_since", age)
+    mature = seen.where(F.col("days_since") >= horizon)
+    reached = F.explode(F.sequence(F.greatest("delay_days", F.lit(0)), F.lit(horizon - 1)))
+    curve = mature.where(F.col("delay_days") < horizon).select(reached.alias("days_since"), "n").groupBy("days_since").agg(
+        (F.sum("n") / mature.select(F.sum("n")).scalar()).alias("completeness"))
+    recent = seen.where(F.col("days_since").between(0, horizon - 1)).groupBy("lab_collection_date", "days_since").agg(
+        F.sum("n").alias("observed"))
+    return recent.join(curve, "days_since", "left").select(
         "lab_collection_date", "observed", "days_since", "completeness",
-        F.when(F.col("completeness") > 0, F.col("observed") / F.col("completeness"))
-        .otherwise(F.col("observed").cast("double")).alias("nowcast"),
-    )
+        F.coalesce(F.col("observed") / F.col("completeness"), F.col("observed").cast("double")).alias("nowcast"))
 
 
 # ---- forecasting ---------------------------------------------------------------

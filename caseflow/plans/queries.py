@@ -7,6 +7,7 @@ operators, wired by ``CaseReport``.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,14 +17,18 @@ from caseflow.operators import (
     approx,
     audits,
     cleaning,
+    corrections,
+    disposition,
     labs,
     linking,
     matching,
     modeling,
+    outbreaks,
     persons,
     quality,
     reports,
     versions,
+    vintages,
 )
 from caseflow.plans import jobs
 from caseflow.plans.pipeline import CaseReport
@@ -337,6 +342,46 @@ def registry_change_summary(spark: SparkSession, folder: str) -> DataFrame:
     return versions.registry_change_summary(*_versions_input(spark, folder))
 
 
+# ---- the report over time and its leads ------------------------------------------
+
+def report_vintages(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily counts as they looked at each month's end, to see how recent days fill in."""
+    r = _report(spark, folder)
+    return vintages.report_vintages(vintages.dated_records(r.registry, r.labs, r.vendor))
+
+
+def report_revisions(spark: SparkSession, folder: str, as_of: str = "2020-10-01 00:00:00") -> DataFrame:
+    """Daily counts from the registry as of a time, beside those after all re-extracts."""
+    f = Feeds.from_folder(spark, folder)
+    incidents, deltas = _versions_input(spark, folder)
+    registries = (versions.registry_as_of(incidents, deltas, as_of), versions.registry_upsert(incidents, deltas))
+    return vintages.report_revisions(*[
+        reports.daily_counts(CaseReport(replace(f, registry=registry)).reportable) for registry in registries])
+
+
+def record_disposition(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the report counts each incident and vendor test, or where it dropped out."""
+    r = _report(spark, folder)
+    return disposition.record_disposition(r.feeds.registry, r.registry, linking.keep_reportable_status(r.registry),
+                                          r.feeds.vendor, r.vendor, r.vendor_only, r.combined)
+
+
+def infection_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each person's separate infections, so that reinfections can be counted."""
+    return outbreaks.infection_episodes(_report(spark, folder).combined)
+
+
+def facility_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Ordering facilities where several people tested positive within two weeks."""
+    return outbreaks.facility_clusters(_report(spark, folder).linked_status)
+
+
+def suggest_address_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """A county city and ZIP for each vendor test held back for address review."""
+    r = _report(spark, folder)
+    return corrections.suggest_address_corrections(r.address_review, r.feeds.cities, r.feeds.zips)
+
+
 # ---- jobs, staging and publishing ----------------------------------------------
 
 DEFAULT_RUN_TIME = datetime(2021, 3, 2, 6, 0)
@@ -445,7 +490,11 @@ def person_clusters(spark: SparkSession, folder: str) -> DataFrame:
 # ---- estimates ------------------------------------------------------------------
 
 def nowcast_recent_cases(spark: SparkSession, folder: str) -> DataFrame:
-    return modeling.nowcast_recent_cases(_report(spark, folder).registry)
+    """Writes the small table of delays first, since the estimate reads it several times."""
+    r = _report(spark, folder)
+    path = f"{new_work_dir(spark, 'nowcast')}/delays"
+    staging.stage_write(vintages.reporting_delays(vintages.dated_records(r.registry, r.labs, r.vendor)), path)
+    return modeling.nowcast_recent_cases(staging.stage_read(spark, path))
 
 
 def forecast_daily_cases(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ names. Tests compare each query's rows with its statement.
 """
 
 from caseflow.operators.sql_steps import (
+    PIPELINE_CTES,
     SEROLOGY_PREDICATE,
     WS_CLASS,
     first10_sql,
@@ -17,6 +18,7 @@ from caseflow.operators.sql_steps import (
     with_reports,
 )
 from caseflow.operators.versions import INCIDENT_COLUMNS
+from caseflow.operators.vintages import MONTH_ENDS
 
 CLEAN_REGISTRY_SQL = with_pipeline("SELECT * FROM clean_registry")
 
@@ -493,10 +495,10 @@ LAB_VOLUME_BY_TEST_TYPE_SQL = f"""
 WITH t AS (
   SELECT {mdy_sql('ResultDate', '-')} AS elr_result_date,
          CASE WHEN ResultedTest IS NULL THEN 'unknown'
-              WHEN regexp_matches(upper(ResultedTest), 'IGG|IGM|IGA| AB |ANTIBOD') THEN 'antibody'
-              WHEN contains(upper(ResultedTest), 'ANTIGEN') THEN 'antigen'
-              WHEN contains(upper(ResultedTest), 'PCR') THEN 'PCR'
-              WHEN contains(upper(ResultedTest), 'NAA') THEN 'NAA'
+              WHEN regexp_matches(upper(ResultedTest), '\\b(IG[GMA]|ABS?|ANTIBOD(Y|IES))\\b') THEN 'antibody'
+              WHEN regexp_matches(upper(ResultedTest), '\\b(AG|ANTIGENS?)\\b') THEN 'antigen'
+              WHEN regexp_matches(upper(ResultedTest), '\\b(RT|Q)?PCR\\b') THEN 'PCR'
+              WHEN regexp_matches(upper(ResultedTest), '\\bNAAT?\\b') THEN 'NAA'
               ELSE 'other' END AS test_family,
          {lab_status_sql(strip_upper_sql('ResultedOrganism'), strip_upper_sql('Results'))} AS lab_status
   FROM lab_reports),
@@ -540,3 +542,99 @@ UNION ALL SELECT 'lab_tt_result_stats', 'archive', 'archive/lab_tt_result_stats_
 PUBLISH_REPORTS_SQL = _PUBLISHED_SQL
 DAILY_REPORT_RESTART_SQL = _PUBLISHED_SQL
 
+
+# ---- the report over time and its leads ------------------------------------------
+
+_STATUS_COUNTS = ", ".join(
+    f"CAST(count(*) FILTER (WHERE final_stat = '{status}') AS BIGINT) AS {status.lower()}_per_day"
+    for status in ("Negative", "Positive", "Unknown"))
+
+
+def _vintage_sql(day) -> str:
+    def recorded(table: str, when: str) -> str:
+        return f"{table} AS (SELECT * FROM main.{table} WHERE coalesce({when} <= DATE '{day}', true))"
+    return f"""(WITH {recorded('incidents', mdy_sql('DtCreate', '/'))},
+{recorded('lab_reports', mdy_sql('DtCreate', '/'))},
+{recorded('vendor_tests', first10_sql('result_updated_time'))}, {PIPELINE_CTES}
+SELECT DATE '{day}' AS as_of, lab_collection_date, {_STATUS_COUNTS}, CAST(count(*) AS BIGINT) AS all_test_per_day
+FROM reportable GROUP BY lab_collection_date)"""
+
+
+REPORT_VINTAGES_SQL = "\nUNION ALL\n".join(map(_vintage_sql, MONTH_ENDS))
+
+
+def _revised_sql(registry: str) -> str:
+    return f"""(WITH incidents AS ({registry}), {PIPELINE_CTES}
+SELECT lab_collection_date, {_STATUS_COUNTS} FROM reportable GROUP BY lab_collection_date)"""
+
+
+REPORT_REVISIONS_SQL = f"""
+SELECT lab_collection_date,
+       coalesce(b.negative_per_day, 0) AS negative_before, coalesce(b.positive_per_day, 0) AS positive_before,
+       coalesce(b.unknown_per_day, 0) AS unknown_before, coalesce(a.negative_per_day, 0) AS negative_after,
+       coalesce(a.positive_per_day, 0) AS positive_after, coalesce(a.unknown_per_day, 0) AS unknown_after
+FROM {_revised_sql(REGISTRY_AS_OF_SQL.replace('FROM incidents', 'FROM main.incidents'))} b
+FULL JOIN {_revised_sql(REGISTRY_UPSERT_SQL.replace('FROM incidents', 'FROM main.incidents'))} a
+USING (lab_collection_date)"""
+
+RECORD_DISPOSITION_SQL = with_pipeline("""
+, settled AS (SELECT c.source, c.record_id FROM combined c JOIN person_status p
+              ON c.first_name = p.first_name AND c.last_name IS NOT DISTINCT FROM p.last_name AND c.dob = p.dob
+              WHERE c.case_status = p.final_stat),
+r AS (SELECT DISTINCT 'registry' AS source, IncidentID AS id, CAST(IncidentID AS VARCHAR) AS record_id FROM incidents),
+v AS (SELECT DISTINCT 'vendor' AS source, participant_id AS record_id FROM vendor_tests),
+first_steps AS (
+  SELECT source, record_id, CASE WHEN id NOT IN (SELECT incident_id FROM clean_registry) THEN 'other_disease'
+                                 WHEN id NOT IN (SELECT incident_id FROM linked) THEN 'status_excluded' END AS lost FROM r
+  UNION ALL
+  SELECT source, record_id, CASE WHEN record_id NOT IN (SELECT vendor_id FROM clean_vendor) THEN 'not_resident'
+                                 WHEN record_id NOT IN (SELECT vendor_id FROM vendor_only) THEN 'in_registry' END FROM v)
+SELECT source, record_id, CASE
+  WHEN lost IS NOT NULL THEN lost
+  WHEN (source, record_id) NOT IN (SELECT (source, record_id) FROM combined) THEN 'no_first_name'
+  WHEN (source, record_id) NOT IN (SELECT (source, record_id) FROM settled) THEN 'other_status'
+  WHEN (source, record_id) NOT IN (SELECT (source, record_id) FROM persons) THEN 'not_chosen'
+  WHEN (source, record_id) NOT IN (SELECT (source, record_id) FROM reportable) THEN 'no_collection_date'
+  ELSE 'counted' END AS outcome
+FROM first_steps""")
+
+INFECTION_EPISODES_SQL = with_pipeline("""
+, d AS (SELECT DISTINCT first_name, last_name, dob, lab_collection_date AS day FROM combined
+        WHERE case_status = 'Positive' AND lab_collection_date IS NOT NULL),
+s AS (SELECT *, coalesce(day - lag(day) OVER w >= 90, true) AS starts FROM d
+      WINDOW w AS (PARTITION BY first_name, last_name, dob ORDER BY day)),
+e AS (SELECT *, CAST(count(*) FILTER (WHERE starts) OVER w AS INTEGER) AS episode FROM s
+      WINDOW w AS (PARTITION BY first_name, last_name, dob ORDER BY day))
+SELECT first_name, last_name, dob, episode, min(day) AS first_date, max(day) AS last_date,
+       CAST(count(*) AS BIGINT) AS n_dates
+FROM e GROUP BY first_name, last_name, dob, episode""")
+
+FACILITY_CLUSTERS_SQL = with_pipeline(f"""
+, p AS (SELECT {strip_upper_sql('ordering_facility')} AS ordering_facility, first_name, last_name,
+               coalesce(dob, DATE '1900-01-01') AS dob, min(lab_collection_date) AS day
+        FROM linked_status
+        WHERE case_status = 'Positive' AND first_name IS NOT NULL AND lab_collection_date IS NOT NULL
+          AND {strip_upper_sql('ordering_facility')} <> ''
+        GROUP BY ALL),
+ends AS (SELECT a.ordering_facility, a.day, count(*) AS people
+         FROM (SELECT DISTINCT ordering_facility, day FROM p) a
+         JOIN p ON p.ordering_facility = a.ordering_facility AND p.day BETWEEN a.day - 13 AND a.day GROUP BY ALL),
+best AS (SELECT * FROM ends
+         QUALIFY row_number() OVER (PARTITION BY ordering_facility ORDER BY people DESC, day) = 1)
+SELECT ordering_facility, CAST(people AS BIGINT) AS peak_people, day AS peak_end,
+       (SELECT CAST(count(*) AS BIGINT) FROM p WHERE p.ordering_facility = best.ordering_facility) AS total_people
+FROM best WHERE people >= 3""")
+
+SUGGEST_ADDRESS_CORRECTIONS_SQL = with_pipeline(f"""
+, t AS (SELECT vendor_id, min((city, zip)) AS a FROM vendor_flagged
+        WHERE NOT (county_city = 1 AND county_zip = 1) GROUP BY vendor_id),
+u AS (SELECT vendor_id, a[1] AS city, a[2] AS zip, split_part(regexp_replace(a[2], '^{WS_CLASS}+|{WS_CLASS}+$', '', 'g'), '-', 1) AS base
+      FROM t),
+s AS (SELECT vendor_id, city,
+        (SELECT c.city FROM county_cities c WHERE levenshtein(u.city, c.city) <= 2
+         ORDER BY levenshtein(u.city, c.city), c.city LIMIT 1) AS suggested_city, zip,
+        CASE WHEN zip IN (SELECT zip FROM county_zips) THEN zip
+             WHEN base <> '' AND repeat('0', greatest(5 - length(base), 0)) || base IN (SELECT zip FROM county_zips)
+             THEN repeat('0', greatest(5 - length(base), 0)) || base END AS suggested_zip
+      FROM u)
+SELECT *, suggested_city IS NOT NULL AND suggested_zip IS NOT NULL AS resolved FROM s""")

@@ -17,13 +17,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from caseflow.sources.files import file_paths
+
 _EDGE_BLANKS = r"\A[ \t]+|[ \t]+\z"
 
 
 def read_header(spark: SparkSession, path: str, sep: str) -> tuple[str, ...]:
     """The column names in a file's first line; only that line is read."""
     jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
-    file = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(path))
+    file = jvm.org.apache.hadoop.fs.Path(path)
     stream = file.getFileSystem(conf).open(file)
     codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(file)
     reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(
@@ -50,7 +52,7 @@ def read_delimited(spark: SparkSession, paths: str | Sequence[str], sep: str, *,
     holds those columns in that order, and others in the files are ignored.
     """
     headers: dict[tuple[str, ...], list[str]] = {}
-    for path in spark.read.text(paths if isinstance(paths, str) else list(paths)).inputFiles():
+    for path in file_paths(spark.read.text(paths if isinstance(paths, str) else list(paths))):
         headers.setdefault(read_header(spark, path, sep), []).append(path)
     parts = []
     for header, files in headers.items():
@@ -98,15 +100,6 @@ def scan_delimited(spark: SparkSession, paths, delim: str = "|", **kw) -> DataFr
     return read_delimited(spark, paths, delim, trim=False, **kw)
 
 
-def scan_vendor(spark: SparkSession, path: str, **kw) -> DataFrame:
-    """A vendor extract by its file ending: .csv is comma-separated, .tsv tab-separated, .txt and .psv use pipes."""
-    readers = {"csv": scan_csv, "tsv": scan_tsv, "txt": scan_delimited, "psv": scan_delimited}
-    ending = path.removesuffix(".gz").rpartition(".")[2].lower()
-    if ending not in readers:
-        raise ValueError(f"no reader for vendor files that end in {ending!r}; known: {sorted(readers)}")
-    return readers[ending](spark, path, **kw)
-
-
 def scan_inferred(spark: SparkSession, paths, sep: str = "\t", sampling_ratio: float = 0.1,
                   null_token: str = "NA") -> DataFrame:
     """Delimited extract whose column types are guessed from a sample of its rows.
@@ -132,7 +125,7 @@ def scan_inferred(spark: SparkSession, paths, sep: str = "\t", sampling_ratio: f
 
 
 def write_delimited(df: DataFrame, path: str, sep: str, *, max_rows: int | None = None,
-                    mode: str = "overwrite") -> None:
+                    mode: str = "overwrite", ending: str = "csv") -> None:
     """Write headered delimited text: nulls as empty fields, dates as yyyy-MM-dd.
 
     Values are written exactly (no trimming); those holding the delimiter, a
@@ -142,6 +135,7 @@ def write_delimited(df: DataFrame, path: str, sep: str, *, max_rows: int | None
     w = (
         df.write.mode(mode)
         .option("header", True)
+        .option("extension", ending)
         .option("sep", sep)
         .option("quote", '"')
         .option("escape", '"')

@@ -7,7 +7,9 @@ single-partition write produced into its published name.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _jvm(spark: SparkSession):
@@ -36,6 +38,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in _fs(spark, folder).listStatus(_path(spark, folder)))
 
 
+def file_paths(df: DataFrame) -> list[str]:
+    """The files that a DataFrame reads, in order and as readers take them (``inputFiles`` escapes spaces)."""
+    return sorted(map(unquote, df.inputFiles()))
+
+
 def single_part_file(spark: SparkSession, folder: str, suffix: str = ".csv") -> str:
     """The one data file a single-partition write left in ``folder``."""
     parts = [n for n in list_names(spark, folder) if n.startswith("part-") and n.endswith(suffix)]

@@ -108,20 +108,21 @@ def _rows_fn(columns: Sequence[str]):
     return decode
 
 
-def ingest_workbooks(spark: SparkSession, folder: str, columns: Sequence[str] | None = None,
-                     pattern: str = "*.xlsx") -> DataFrame:
+def ingest_workbooks(spark: SparkSession, folder: str | Sequence[str], columns: Sequence[str] | None = None,
+                     pattern: str = "*.xlsx", required: Sequence[str] = ()) -> DataFrame:
     """One row per data row of every workbook's first sheet, columns named by its header row.
 
     Without ``columns`` the header rows are read first (one short task per
     workbook; each distinct header goes back to the Spark driver once) and
     the result has the union of their names, in the order they first appear
-    when the workbooks are taken by path.
+    when the workbooks are taken by path. A workbook without a ``required``
+    column fails the read.
     """
     files = (
         spark.read.format("binaryFile").option("pathGlobFilter", pattern)
-        .option("recursiveFileLookup", True).load(folder).select("path", "content")
+        .option("recursiveFileLookup", True).load(folder if isinstance(folder, str) else list(folder)).select("path", "content")
     )
-    if columns is None:
+    if columns is None or required:
         heads = (
             files.mapInPandas(_headers, "path string, header array<string>")
             .groupBy("header").agg(F.min("path").alias("first_path"))
@@ -129,9 +130,12 @@ def ingest_workbooks(spark: SparkSession, folder: str, columns: Sequence[str] |
         )
         seen: list[str] = []
         for row in heads:
+            missing = [c for c in required if c not in row["header"]]
+            if missing:
+                raise ValueError(f"vendor lacks required column {missing[0]!r} (missing: {missing}) in {row['first_path']}")
             for h in row["header"]:
                 if h not in seen:
                     seen.append(h)
-        columns = seen
+        columns = columns or seen
     schema = StructType([StructField(c, StringType(), True) for c in columns])
     return files.select("content").mapInPandas(_rows_fn(list(columns)), schema)

@@ -5,9 +5,11 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from caseflow.operators import matching, modeling
+from caseflow.operators import labs, matching, modeling, vintages
 from caseflow.plans import queries as Q
 from caseflow.plans import query_sql as S
+from caseflow.plans.pipeline import CaseReport
+from caseflow.sources.tables import Feeds
 from tests.conftest import assert_same_rows
 
 
@@ -111,17 +113,23 @@ def test_connected_components_long_chain(spark):
 
 
 def test_nowcast_scales_up_and_backtests(spark, sf_dir):
-    reg = Q.clean_registry(spark, sf_dir)
-    now = modeling.nowcast_recent_cases(reg, horizon=60, as_of="2020-11-30").collect()
+    report = CaseReport(Feeds.from_folder(spark, sf_dir))
+    delays = vintages.reporting_delays(vintages.dated_records(report.registry, report.labs, report.vendor)).cache()
+    now = modeling.nowcast_recent_cases(delays, horizon=60, as_of="2020-11-30").collect()
     assert now
     assert all(r["nowcast"] >= r["observed"] for r in now)
-    truth = {r["lab_collection_date"]: r["n"] for r in modeling._incident_delays(reg)
-             .groupBy("lab_collection_date").agg(F.count(F.lit(1)).alias("n")).collect()}
+    truth = {r["lab_collection_date"]: r["n"] for r in delays.groupBy("lab_collection_date").agg(F.sum("n").alias("n")).collect()}
     err_now = sum(abs(truth[r["lab_collection_date"]] - r["nowcast"]) for r in now)
     err_obs = sum(abs(truth[r["lab_collection_date"]] - r["observed"]) for r in now)
     assert err_now <= err_obs
 
 
+def test_test_families_match_whole_words(spark):
+    names = {"SARS-CoV-2 Total Ab": "antibody", "INVESTIGATIONAL PCR": "PCR", "COVID Ag": "antigen", "NAAT": "NAA", "Culture": "other"}
+    rows = spark.createDataFrame([(n,) for n in names], "name string")
+    assert {r[0]: r[1] for r in rows.select("name", labs.test_family_expr(F.col("name"))).collect()} == names
+
+
 def test_forecast_shape(spark, sf_dir):
     rows = Q.forecast_daily_cases(spark, sf_dir).collect()
     assert len(rows) == 28

@@ -59,6 +59,12 @@ CASES = [
     ("unclassified_result_texts", S.UNCLASSIFIED_RESULT_TEXTS_SQL),
     ("vendor_registry_overlap", S.VENDOR_REGISTRY_OVERLAP_SQL),
     ("weekly_case_counts", S.WEEKLY_CASE_COUNTS_SQL),
+    ("report_vintages", S.REPORT_VINTAGES_SQL),
+    ("report_revisions", S.REPORT_REVISIONS_SQL),
+    ("record_disposition", S.RECORD_DISPOSITION_SQL),
+    ("infection_episodes", S.INFECTION_EPISODES_SQL),
+    ("facility_clusters", S.FACILITY_CLUSTERS_SQL),
+    ("suggest_address_corrections", S.SUGGEST_ADDRESS_CORRECTIONS_SQL),
 ]
 
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from caseflow.functions import ratio_half_even
 from caseflow.operators import matching, modeling, quality, versions
 from caseflow.sources import files, publish
-from caseflow.sources.delimited import scan_delimited, scan_tsv, scan_vendor
+from caseflow.sources.delimited import scan_delimited, scan_tsv
+from caseflow.sources.vendor_files import scan_vendor
 
 
 @pytest.fixture
@@ -37,8 +38,13 @@ def test_vendor_reader_follows_the_file_ending(spark, tmp_path):
     (tmp_path / "v.psv").write_text("a|b\n1| x \n")
     assert scan_vendor(spark, str(tmp_path / "v.csv")).first() == ("1", "x")
     assert scan_vendor(spark, str(tmp_path / "v.psv")).first() == scan_delimited(spark, str(tmp_path / "v.psv")).first() == ("1", " x ")
-    with pytest.raises(ValueError, match="'xml'"):
-        scan_vendor(spark, "v.xml")
+    (tmp_path / "new results.csv").write_text("b,a\ny,2\n")
+    assert sorted(scan_vendor(spark, str(tmp_path), columns=["a", "b"]).collect()) == [("1", " x "), ("1", "x"), ("2", "y")]
+    with pytest.raises(ValueError, match="'c'"):
+        scan_vendor(spark, str(tmp_path), required=["c"])
+    (tmp_path / "v.xml").write_text("<a/>")
+    with pytest.raises(ValueError, match="v.xml"):
+        scan_vendor(spark, str(tmp_path))
 
 
 def test_ratios_round_the_exact_value(spark):
