@@ -176,7 +176,7 @@ def compare(block: pa.Table) -> pa.Table:
 
 
 def link_texts(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The sketches of all documents, and a row per distinct text with words: code, class (a code) and n_links."""
+    """The sketches of all documents, and a row per distinct text with words: code, class (a code), first_id and n_links."""
     sketches = written(sketch(docs), "sketches")
     texts = written(sketches.where("minima is not null").groupBy("code").agg(
         F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("minima").alias("minima")), "texts")
@@ -194,9 +194,9 @@ def link_texts(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     links = found.groupBy("code").agg(F.sum("links").alias("links"))
     edges = found.where("root <> code").select(F.col("root").alias("u"), F.col("code").alias("v"))
     classes = connected_components(spark, links.select(F.col("code").alias("node")), edges)
-    linked = texts.select("code", "copies").join(links, "code", "left").join(classes.withColumnRenamed("node", "code"), "code", "left")
+    linked = texts.select("code", "copies", F.col("doc_id").alias("first_id")).join(links, "code", "left").join(classes.withColumnRenamed("node", "code"), "code", "left")
     return sketches, written(linked.select(
-        "code", F.coalesce("component", "code").alias("class"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")), "classes")
+        "code", F.coalesce("component", "code").alias("class"), "first_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")), "classes")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -216,10 +216,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The documents without near duplicates: one document of each class stays, and all texts without words."""
+    """The documents without near duplicates: of each class the one with the smallest doc_id stays, and so do all texts without words.
+
+    The chosen row is found by doc_id and text together, so that the copies of one text are spread over all tasks.
+    """
     _, texts = link_texts(docs)
     added = max(docs.columns, key=len) + "_code"  # a name that no column has
-    chosen = texts.groupBy("class").agg(F.min("code").alias(added)).select(added)
+    row = lambda doc_id, code: F.struct(F.col(doc_id).cast("long").alias("id"), F.col(code).alias("code"))
+    chosen = texts.groupBy("class").agg(F.min(row("first_id", "code")).alias(added)).select(added)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -228,5 +232,6 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns, code], names=[*batch.schema.names, added])
 
     coded = docs.mapInArrow(run, T.StructType([*docs.schema.fields, T.StructField(added, T.LongType())]))
-    one = coded.where(F.col(added).isNotNull()).join(chosen, added, "left_semi").dropDuplicates([added])
-    return one.unionByName(coded.where(F.col(added).isNull())).select(docs.columns)
+    worded = coded.where(F.col(added).isNotNull()).withColumn(added, row("doc_id", added))
+    one = worded.join(chosen, added, "left_semi").dropDuplicates([added])
+    return one.select(docs.columns).unionByName(coded.where(F.col(added).isNull()).select(docs.columns))

@@ -93,10 +93,17 @@ def test_links_and_classes_equal_all_pairs(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = {r.doc_id: (r.class_id, r.n_links) for r in near_duplicates.near_duplicates(docs).collect()}
     assert found == {i: (root[i], links[i]) for i in range(len(rows))}
-    assert near_duplicates.keep_one_of_each(docs.withColumn("code", F.lit(1))).count() == len(set(root))
+    kept = near_duplicates.keep_one_of_each(docs.withColumn("code", F.lit(1)))
+    assert sorted(r.doc_id for r in kept.collect()) == sorted(set(root))
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_repeated_rows_and_rows_without_id_keep_one(spark):
+    rows = [(None, "a b c d e f"), (None, "a b c d e f"), (4, "x y z"), (4, "x y z"), (4, "other words"), (None, None), (None, None)]
+    kept = near_duplicates.keep_one_of_each(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter([(None, "a b c d e f"), (4, "x y z"), (4, "other words"), (None, None), (None, None)])
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.sampled_from(["user", "assistant", "system", None, 'a "b|> \\']), st.lists(st.sampled_from([*chat.CONTROLS, "\\", "<", "[", "s>", " ", "a", "\n", "INST]"]), max_size=8).map("".join))
 def test_turns_are_read_back_identical(role, text):
