@@ -20,7 +20,7 @@ from caseflow.config import DEFAULT, RuleConfig
 from caseflow.operators import cleaning, reports
 from caseflow.plans.pipeline import CaseReport
 from caseflow.session import new_work_dir
-from caseflow.sources import publish, staging
+from caseflow.sources import publish
 from caseflow.sources.delimited import write_delimited
 from caseflow.sources.publish import Published
 from caseflow.sources.tables import Feeds
@@ -40,8 +40,7 @@ def _noop(step: str) -> None:
 class VendorStaging:
     staged: DataFrame
     review: DataFrame
-    staged_path: str
-    review_path: str
+    path: str
 
 
 def vendor_staging_job(spark: SparkSession, vendor: DataFrame, cities: DataFrame, zips: DataFrame,
@@ -49,28 +48,22 @@ def vendor_staging_job(spark: SparkSession, vendor: DataFrame, cities: DataFrame
                        on_step: StepHook = _noop) -> VendorStaging:
     """Flag residency, recode, stage the resident rows and the review list, export residents.
 
-    The vendor feed is scanned once: the flagged rows are written as one
-    table partitioned by ``check_me``, whose two partitions are the staged
-    resident table and the address review list.
+    The vendor feed is scanned and written once, as a table partitioned by
+    ``check_me``: its two partitions are the staged resident table and the
+    address review list.
     """
     cleaning.require_columns(vendor, cleaning.REQUIRED_VENDOR, "vendor")
     on_step("validated")
-    out = out_dir.rstrip("/")
+    path = f"{out_dir.rstrip('/')}/vendor_flagged"
     flagged = cleaning.vendor_with_flags(vendor, cities, zips)
-    flagged.write.mode("overwrite").partitionBy("check_me").parquet(f"{out}/vendor_flagged")
+    flagged.write.mode("overwrite").partitionBy("check_me").parquet(path)
     on_step("flagged")
-    cols = list(cleaning.VENDOR_COLUMNS)
-    staged_path, review_path = f"{out}/vendor_staged", f"{out}/address_review"
-    base = spark.read.parquet(f"{out}/vendor_flagged")
-    staging.stage_write(base.where(F.col("check_me") == 0).select(*cols), staged_path)
-    on_step("staged")
-    staging.stage_write(base.where(F.col("check_me") == 1).select(*cols), review_path)
-    on_step("review")
-    staged = staging.stage_read(spark, staged_path)
+    table = spark.read.schema(flagged.schema).parquet(path)
+    staged, review = (table.where(F.col("check_me") == k).select(*cleaning.VENDOR_COLUMNS) for k in (0, 1))
     if export_dir:
         write_delimited(staged, export_dir, ",", max_rows=export_max_rows)
         on_step("exported")
-    return VendorStaging(staged, staging.stage_read(spark, review_path), staged_path, review_path)
+    return VendorStaging(staged, review, path)
 
 
 @dataclass

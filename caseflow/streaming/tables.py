@@ -10,10 +10,12 @@ batch is replayed.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from caseflow.sources import files
 
 _PREFIX = "v="
+_BUCKET = "bucket="
 
 
 def version_path(table: str, batch_id: int) -> str:
@@ -46,3 +48,46 @@ def read_latest(spark: SparkSession, table: str) -> DataFrame:
     if path is None:
         raise FileNotFoundError(f"no committed version of {table}")
     return spark.read.parquet(path)
+
+
+# ---- tables in buckets, of which a version holds only those that changed -----------
+
+def bucket_of(key: str, buckets: int):
+    """The bucket of a row, by a hash of its key."""
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
+def _bucket_versions(spark: SparkSession, table: str) -> dict[int, list[int]]:
+    """The committed versions that hold each bucket, oldest first."""
+    held: dict[int, list[int]] = {}
+    for name in files.list_names(spark, table):
+        path = f"{table.rstrip('/')}/{name}"
+        if name.startswith(_PREFIX) and files.exists(spark, f"{path}/_SUCCESS"):
+            for part in files.list_names(spark, path):
+                if part.startswith(_BUCKET):
+                    held.setdefault(int(part[len(_BUCKET):]), []).append(int(name[len(_PREFIX):]))
+    return held
+
+
+def newest_buckets(spark: SparkSession, table: str, before: int | None = None) -> dict[int, str]:
+    """Each bucket's folder in the newest version that holds it (optionally older than batch ``before``)."""
+    found = {}
+    for bucket, versions in _bucket_versions(spark, table).items():
+        older = [v for v in versions if before is None or v < before]
+        if older:
+            found[bucket] = f"{version_path(table, max(older))}/{_BUCKET}{bucket}"
+    return found
+
+
+def write_buckets(df: DataFrame, table: str, batch_id: int, key: str, buckets: int) -> None:
+    """Write rows as version ``batch_id``, one folder for each bucket that has any."""
+    placed = df.withColumn("bucket", bucket_of(key, buckets)).hint("rebalance", "bucket")
+    placed.write.mode("overwrite").partitionBy("bucket").parquet(version_path(table, batch_id))
+
+
+def drop_superseded(spark: SparkSession, table: str, before: int, own: set[int]) -> None:
+    """Remove buckets that a later version older than ``before`` replaced, where this run wrote them (``own``)."""
+    for bucket, versions in _bucket_versions(spark, table).items():
+        for v in sorted(v for v in versions if v < before)[:-1]:
+            if v in own:
+                files.remove_own(spark, f"{version_path(table, v)}/{_BUCKET}{bucket}")
