@@ -64,15 +64,18 @@ def link_labs(registry_clean: DataFrame, labs_clean: DataFrame, cfg: RuleConfig
     ids rather than as one left outer join: adaptive execution can split a
     skewed key on either side of an inner join, but not on the non-preserved
     side of an outer join, and an incident with very many reports would
-    otherwise land in a single task.
+    otherwise land in a single task. Both joins compare ids null-safely, though
+    lab ids are never null here: a plain equality would add a filter to one
+    side only, and Spark could not shuffle the registry once for both.
     """
     reg = keep_reportable_status(registry_clean, cfg)
-    labs = labs_clean.where(F.col("incident_id").isNotNull())
-    matched = reg.join(labs, "incident_id", "inner")
-    lab_ids = labs.select("incident_id").distinct()
+    labs = labs_clean.where(F.col("incident_id").isNotNull()).withColumnRenamed("incident_id", "lab_incident_id")
+    same_incident = F.col("incident_id").eqNullSafe(F.col("lab_incident_id"))
+    matched = reg.join(labs, same_incident, "inner")
+    lab_ids = labs.select("lab_incident_id").distinct()
     order = [name for name, _ in REGISTRY_COLUMNS] + list(LAB_COLUMNS[1:])
-    lab_types = {f.name: f.dataType for f in labs.schema.fields if f.name != "incident_id"}
-    unmatched = reg.join(lab_ids, "incident_id", "left_anti").select(
+    lab_types = {f.name: f.dataType for f in labs.schema.fields if f.name != "lab_incident_id"}
+    unmatched = reg.join(lab_ids, same_incident, "left_anti").select(
         *[F.col(c) if c not in lab_types else F.lit(None).cast(lab_types[c]).alias(c) for c in order])
     linked = matched.select(*order).unionByName(unmatched)
     return linked.withColumns({
