@@ -1,34 +1,40 @@
 """Main text of web pages, with what a site repeats on its pages removed.
 
-A page is parsed into elements. Each element outside the marked article gets a hash of its subtree; Spark
-counts the hashes for each host, and subtrees found on many pages of the host are part of the site's
-template and go. What remains is cleared of elements that are no article text by their tag or class.
+A page is parsed into elements. Each block element outside the marked article gets a hash of its subtree;
+Spark counts the hashes for each host, and subtrees found on a large share of the host's pages are part of the
+site's template and go. What remains is cleared of elements that are no article text by their tag or class.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.llm.spans import slices
 from caseflow.llm.tables import written
 
 TEMPLATE_PAGES = 5
-"""Pages of a host on which a subtree must be found to count as template."""
+"""Pages of a host on which a subtree must be found to count as template. Pages with equal texts are one page here."""
+
+TEMPLATE_SHARE = 0.3
+"""Share of the host's pages on which it must be found as well, so that more pages of a site do not make more template."""
+
+PART_CHARS = 40
+"""Shorter list items and table cells go only with their whole list or table: many pages say "salt" or "yes" in one."""
 
 TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)>", re.S)
 CLASSES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 RAW = frozenset("script style textarea title noscript iframe template".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+PARTS = frozenset("li dt dd tr td th".split())
 OTHER_TAGS = frozenset("head nav footer aside form button select dialog svg object menu".split())
 OTHER_CLASSES = frozenset("""
 ad ads advert adverts advertisement advertisements sponsor sponsored promo promotion banner cookie cookies consent notice notices sidebar
@@ -126,15 +132,17 @@ def roots(page: Page) -> set[int]:
 
 
 def template_candidates(page: Page) -> dict[int, int]:
-    """Elements, with the hash of their subtree, that may belong to a template: with text, apart from the article, and less than half the page."""
+    """Block elements, with the hash of their subtree, that may belong to a template: with text, and apart from the article."""
     content = roots(page)
-    holds, inside = set(content), []
+    holds, inside, found = set(content), [], {}
     for i in content:
         while (i := page.parents[i]) >= 0:
             holds.add(i)
-    for i, parent in enumerate(page.parents):
+    for i, (tag, parent, size) in enumerate(zip(page.tags, page.parents, page.sizes, strict=True)):
         inside.append(i in content and content != {0} or parent >= 0 and inside[parent])
-    return {i: h for i, h in enumerate(page.hashes) if page.sizes[i] and i not in holds and not inside[i] and 2 * page.sizes[i] < page.sizes[0]}
+        if size and i not in holds and not inside[i] and tag not in INLINE and tag not in RAW and (size >= PART_CHARS or tag not in PARTS):
+            found[i] = page.hashes[i]
+    return found
 
 
 def main_text(page: Page, template: frozenset[int]) -> str:
@@ -155,19 +163,32 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """page_id, url, text and n_chars of every page.
 
     Needs page_id, url and html; other columns are ignored. Null or empty html gives an empty text. Pages without
-    a url are taken as pages of one host. Repeated rows count as pages each and get equal texts.
+    a url are taken as pages of one host. Repeated rows get equal texts. Pages with equal texts count once for the
+    template, so an article stays however often a site shows it.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/@]*@)?([^/:?#]*)", 1)), F.lit(""))
     given = pages.select(F.col("page_id").cast("long"), "url", "html", host.alias("host"))
 
     def subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "html", 16 << 20):
-            found = Counter((h, x) for h, t in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist(), strict=True) for x in set(template_candidates(parse(t or "")).values()))
-            yield pa.RecordBatch.from_arrays([
-                pa.array([h for h, _ in found], pa.string()), pa.array([x for _, x in found], pa.int64()), pa.array(list(found.values()), pa.int64())], names=["host", "subtree", "pages"])
-
-    counted = given.select("host", "html").mapInArrow(subtrees, "host string, subtree long, pages long")
-    recurring = counted.groupBy("host", "subtree").agg(F.sum("pages").alias("pages")).where(F.col("pages") >= TEMPLATE_PAGES)
+        for batch in slices(batches, "html", 4 << 20):
+            rows, found, texts = [], [], []
+            for row, source in enumerate(batch.column("html").to_pylist()):
+                page = parse(source or "")
+                own = {None, *template_candidates(page).values()}  # None counts the page itself
+                text = xxhash.xxh64_intdigest(main_text(page, frozenset())) >> 1
+                rows += [row] * len(own)
+                found += own
+                texts += [text if roots(page) == {0} else ~text] * len(own)
+            yield pa.RecordBatch.from_arrays([batch.column("host").take(pa.array(rows, pa.int64())), pa.array(found, pa.int64()), pa.array(texts, pa.int64())], names=["host", "subtree", "page"])
+
+    def often(pages: str) -> Column:
+        return (F.col(pages) >= TEMPLATE_PAGES) & (F.col(pages) >= TEMPLATE_SHARE * F.col(f"all_{pages}"))
+
+    each = given.select("host", "html").mapInArrow(subtrees, "host string, subtree long, page long").distinct()
+    counted = each.groupBy("host", "subtree").agg(F.count("page").alias("pages"), F.count_if(F.col("page") >= 0).alias("unmarked"))
+    counted = written(counted.where(F.col("subtree").isNull() | (F.col("pages") >= TEMPLATE_PAGES)), "subtrees")
+    totals = counted.where("subtree is null").select("host", F.col("pages").alias("all_pages"), F.col("unmarked").alias("all_unmarked"))
+    recurring = counted.where("subtree is not null").join(totals, "host").where(often("pages") | often("unmarked"))
     templates = written(recurring.groupBy("host").agg(F.collect_list("subtree").alias("template")), "templates")
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -126,6 +126,15 @@ def test_pages_lose_what_the_site_repeats(spark):
     assert found == {**{i: f"Title {i}\n\nOne & {i} two\n\nthree {i}" for i in range(6)}, 10: "", 11: "Our site since 1999\n\nend", 12: "just text"}
 
 
+def test_article_text_stays_however_often_a_site_repeats_it(spark):
+    page = "<body><div>All about gardens</div><p>Day {0} was <b>not</b> dry{0}.</p>{1}<ul><li>salt</li><li>herb {0}</li></ul></body>"
+    rows = [(i, f"http://h.org/{i}", page.format(i, "<h2>Conclusion</h2>" if i < 6 else "")) for i in range(40)]
+    rows += [(100 + i, f"http://h.org/copy{i}", "<body><div>All about gardens</div><p>One piece.</p><p>In many places.</p></body>") for i in range(60)]
+    found = {r.page_id: r.text for r in pages.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    wanted = {i: f"Day {i} was not dry{i}.\n\n" + "Conclusion\n\n" * (i < 6) + f"salt\n\nherb {i}" for i in range(40)}
+    assert found == wanted | {100 + i: "One piece.\n\nIn many places." for i in range(60)}
+
+
 def test_fingerprints_tell_edits_from_other_texts():
     rng = random.Random(8)
     texts = [" ".join(rng.choice(WORDS) for _ in range(300)) for _ in range(2)]
