@@ -1,8 +1,8 @@
 """Main text of web pages, with what a site repeats on its pages removed.
 
-A page is parsed into elements. Each block element outside the marked article gets a hash of its subtree;
-Spark counts the hashes for each host, and subtrees found on a large share of the host's pages are part of the
-site's template and go. What remains is cleared of elements that are no article text by their tag or class.
+A page is parsed into elements. Each block element gets a hash of its subtree; Spark counts the hashes for each
+host, and subtrees found on a large share of the host's pages are part of the site's template and go, inside a
+marked article too. What remains is cleared of elements that are no article text by their tag or class.
 """
 
 from __future__ import annotations
@@ -132,7 +132,11 @@ def roots(page: Page) -> set[int]:
 
 
 def template_candidates(page: Page) -> dict[int, int]:
-    """Block elements, with the hash of their subtree, that may belong to a template: with text, and apart from the article."""
+    """Block elements, with the hash of their subtree, that may belong to a template: with text, and not around the article.
+
+    Hashes inside a marked article are inverted, so negative: what a site repeats around its articles may be one
+    article's own text.
+    """
     content = roots(page)
     holds, inside, found = set(content), [], {}
     for i in content:
@@ -140,8 +144,8 @@ def template_candidates(page: Page) -> dict[int, int]:
             holds.add(i)
     for i, (tag, parent, size) in enumerate(zip(page.tags, page.parents, page.sizes, strict=True)):
         inside.append(i in content and content != {0} or parent >= 0 and inside[parent])
-        if size and i not in holds and not inside[i] and tag not in INLINE and tag not in RAW and (size >= PART_CHARS or tag not in PARTS):
-            found[i] = page.hashes[i]
+        if size and i not in holds and tag not in INLINE and tag not in RAW and (size >= PART_CHARS or tag not in PARTS):
+            found[i] = ~page.hashes[i] if inside[i] else page.hashes[i]
     return found
 
 
@@ -181,14 +185,16 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
                 texts += [text if roots(page) == {0} else ~text] * len(own)
             yield pa.RecordBatch.from_arrays([batch.column("host").take(pa.array(rows, pa.int64())), pa.array(found, pa.int64()), pa.array(texts, pa.int64())], names=["host", "subtree", "page"])
 
-    def often(pages: str) -> Column:
-        return (F.col(pages) >= TEMPLATE_PAGES) & (F.col(pages) >= TEMPLATE_SHARE * F.col(f"all_{pages}"))
+    def often(pages: str, total: Column) -> Column:
+        return (F.col(pages) >= TEMPLATE_PAGES) & (F.col(pages) >= TEMPLATE_SHARE * total)
 
     each = given.select("host", "html").mapInArrow(subtrees, "host string, subtree long, page long").distinct()
     counted = each.groupBy("host", "subtree").agg(F.count("page").alias("pages"), F.count_if(F.col("page") >= 0).alias("unmarked"))
     counted = written(counted.where(F.col("subtree").isNull() | (F.col("pages") >= TEMPLATE_PAGES)), "subtrees")
     totals = counted.where("subtree is null").select("host", F.col("pages").alias("all_pages"), F.col("unmarked").alias("all_unmarked"))
-    recurring = counted.where("subtree is not null").join(totals, "host").where(often("pages") | often("unmarked"))
+    around = often("pages", F.col("all_pages")) | often("unmarked", F.col("all_unmarked"))
+    within = often("pages", F.col("all_pages") - F.col("all_unmarked"))
+    recurring = counted.where("subtree is not null").join(totals, "host").where(F.when(F.col("subtree") < 0, within).otherwise(around))
     templates = written(recurring.groupBy("host").agg(F.collect_list("subtree").alias("template")), "templates")
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

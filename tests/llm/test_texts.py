@@ -135,6 +135,15 @@ def test_article_text_stays_however_often_a_site_repeats_it(spark):
     assert found == wanted | {100 + i: "One piece.\n\nIn many places." for i in range(60)}
 
 
+def test_marked_articles_lose_what_the_site_repeats_in_them(spark):
+    page = "<body><p>Garden news</p><{0}><h1>Day {1}</h1><p>It was <b>not</b> dry{1}.</p>{2}<div class='box'><h3>By Ann</h3><p>Ann writes about gardens and letters.</p></div></{0}></body>"
+    rows = [(i, f"http://h.org/{i}", page.format("main" if i % 2 else "article", i, "<p>Garden news</p>" if i == 3 else "")) for i in range(12)]
+    rows += [(100 + i, f"http://h.org/copy{i}", "<body><article><p>One piece.</p><p>In many places.</p></article></body>") for i in range(30)]
+    found = {r.page_id: r.text for r in pages.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    wanted = {i: f"Day {i}\n\nIt was not dry{i}." + "\n\nGarden news" * (i == 3) for i in range(12)}
+    assert found == wanted | {100 + i: "One piece.\n\nIn many places." for i in range(30)}
+
+
 def test_fingerprints_tell_edits_from_other_texts():
     rng = random.Random(8)
     texts = [" ".join(rng.choice(WORDS) for _ in range(300)) for _ in range(2)]
