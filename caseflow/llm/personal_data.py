@@ -11,7 +11,8 @@ Kinds, in the order used for spans that start together:
 * card: 14 to 19 digits, single spaces or hyphens between them, with a valid Luhn digit
 * phone: plus sign and 10 to 15 digits
 * login: web address that carries a user name and password, up to its path
-* account: identifier with four or more digits after a cue such as "IBAN:" or "token ="
+* account: identifier with four or more digits after a cue such as "account no." or "token ="; after "IBAN" only
+  a number with its country's length and valid check digits
 """
 
 from __future__ import annotations
@@ -37,7 +38,18 @@ DOTTED = re.compile(r"[0-9]+(?:\.[0-9]+)*")
 NUMBER = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 LOGIN = re.compile(r"://[^\s/@:]+:[^\s/@]+@[^\s/\"'<>]+")
-VALUE = re.compile(r"[ \t]*[:=#][ \t]*[\"']?([A-Za-z0-9][A-Za-z0-9_-]{7,})")
+LEAD = re.compile(r"(?:[ \t_-]*+(?:number|num|no|nr|id)\b\.?+)?+[\"']?+[ \t]*+([:=#]|is\b)?+[ \t]*+[\"']?+", re.I)
+"""What may stand between a cue and its value: a word such as "number" or "no.", a colon or the like, and quotes."""
+
+VALUE = re.compile(r"[A-Za-z0-9][A-Za-z0-9_-]{7,}|[0-9]{2,7}(?: [0-9]{2,7})+")
+DATE = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}(?![A-Za-z0-9_-])")
+IBAN_LENGTHS = """
+AD24 AE23 AL28 AT20 AZ28 BA20 BE16 BG22 BH22 BI27 BR29 BY28 CH21 CR22 CY28 CZ24 DE22 DJ27 DK18 DO28 EE20 EG29 ES24 FI18 FK18 FO18
+FR27 GB22 GE22 GI23 GL18 GR27 GT28 HN28 HR21 HU28 IE22 IL23 IQ23 IS26 IT27 JO30 KW30 KZ20 LB28 LC32 LI21 LT20 LU20 LV21 LY25 MC27
+MD24 ME22 MK19 MN20 MR27 MT31 MU30 NI28 NL18 NO15 OM23 PK24 PL28 PS29 PT25 QA29 RO24 RS22 RU33 SA24 SC31 SD18 SE24 SI19 SK24 SM27
+SO23 ST25 SV28 TL23 TN24 TR26 UA29 VA22 VG24 XK20 YE30
+""".split()
+IBANS = {x[:2]: re.compile(rf"[A-Za-z]{{2}}[0-9]{{2}}(?:[ \u00a0-]?[A-Za-z0-9]){{{int(x[2:]) - 4}}}(?![A-Za-z0-9])") for x in IBAN_LENGTHS}
 
 
 def anchors() -> ahocorasick.Automaton:
@@ -47,7 +59,7 @@ def anchors() -> ahocorasick.Automaton:
         found.add_word(word, (kind, len(word)))
     for cue in CUES:
         for form in (cue, cue.upper(), cue.capitalize()):
-            found.add_word(form, ("account", len(form)))
+            found.add_word(form, ("iban" if cue == "iban" else "account", len(form)))
     found.make_automaton()
     return found
 
@@ -58,6 +70,26 @@ def luhn(digits: str) -> bool:
     return (sum(map(int, digits[-1::-2])) + sum(d - 9 * (d > 9) for d in doubled)) % 10 == 0
 
 
+def check_iban(number: str) -> bool:
+    """Whether the check digits of an account number, written without spaces, are right."""
+    return int("".join(str(int(c, 36)) for c in number[4:] + number[:4])) % 97 == 1
+
+
+def find_account(text: str, at: int, iban: bool) -> tuple[int, int] | None:
+    """Start and end of the identifier that belongs to a cue ending at `at`; `iban` allows no other kind of number."""
+    lead = LEAD.match(text, at)
+    start = lead.end()
+    if text[start - 1].isalnum():
+        return None
+    shape = IBANS.get(text[start : start + 2].upper())
+    if shape and (number := shape.match(text, start)) and check_iban(re.sub("[ \u00a0-]", "", number[0])):
+        return number.span()
+    if iban or not lead[1] and DATE.match(text, start):
+        return None
+    value = VALUE.match(text, start)
+    return value.span() if value and len(value[0]) >= 8 and sum(map(str.isdigit, value[0])) >= 4 else None
+
+
 def find_spans(text: str, automaton: ahocorasick.Automaton) -> list[tuple[int, int, int]]:
     """All spans as (start, kind number, end), sorted. Spans of one kind do not overlap."""
     spans = []
@@ -95,9 +127,9 @@ def find_spans(text: str, automaton: ahocorasick.Automaton) -> list[tuple[int, i
             if start < at and (address := LOGIN.match(text, at)):
                 spans.append((start, 4, address.end()))
                 read["login"] = address.end()
-        elif at >= read["account"] and (value := VALUE.match(text, last + 1)) and sum(map(str.isdigit, value[1])) >= 4:
-            spans.append((value.start(1), 5, value.end(1)))
-            read["account"] = value.end(1)
+        elif at >= read["account"] and (value := find_account(text, last + 1, anchor == "iban")):
+            spans.append((value[0], 5, value[1]))
+            read["account"] = value[1]
     return sorted(spans)
 
 

@@ -40,6 +40,26 @@ def test_personal_data_equals_the_patterns(parts):
     assert [s for s in personal_data.find_spans(text, AUTOMATON) if s[1] < 4] == sorted(wanted)
 
 
+@pytest.mark.parametrize(("text", "wanted"), [
+    ("IBAN: DE89 3704 0044 0532 0130 00 is ours", "DE89 3704 0044 0532 0130 00"),
+    ("IBAN DE89370400440532013000.", "DE89370400440532013000"),
+    ("Account: GB82 WEST 1234 5698 7654 32", "GB82 WEST 1234 5698 7654 32"),
+    ("IBAN: DE88 3704 0044 0532 0130 00", None),  # wrong check digits
+    ("IBAN: DE89 3704 0044 0532 0130", None),  # too short for its country
+    ("account number: 12345678", "12345678"),
+    ("account no. 12345678", "12345678"),
+    ("Account number is 1234 5678 90", "1234 5678 90"),
+    ('{"account_id": "12345678"}', "12345678"),
+    ("ssn 123-45-6789", "123-45-6789"),
+    ("password=2024-01-15", "2024-01-15"),
+    ("the account 2024-01-15 was closed", None),
+    ("tokenizer 12345678 and accounts payable", None),
+])
+def test_account_numbers_in_usual_forms(text, wanted):
+    """The numbers are made up or published examples."""
+    assert [text[a:b] for a, kind, b in personal_data.find_spans(text, AUTOMATON) if kind == 5] == ([wanted] if wanted else [])
+
+
 def test_redacted_texts(spark):
     docs = spark.createDataFrame([(1, 'mail a.b@c.de, token = "ab12cd34ef", https://me:pw@host.org/x'), (2, None), (3, "")], "doc_id int, text string")
     assert [r.text for r in personal_data.redact(docs).sort("doc_id").collect()] == ['mail [email], token = "[account]", [login]/x', None, ""]
