@@ -2,8 +2,8 @@
 
 A spot signature is a common word, the anchor, with the next content words after it. Prose is full of
 anchors while menus and lists have few, so the set of a text's signatures speaks for its running text. Two
-sets are compared by Jaccard similarity. The ratio of their sizes bounds it, so pairs are first parted by
-set size, and those that cannot reach the wanted similarity are not compared.
+sets are compared by Jaccard similarity. The ratio of their sizes bounds it, so where a least similarity is
+given, pairs whose sizes rule it out are not compared.
 """
 
 from __future__ import annotations
