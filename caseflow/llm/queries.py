@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseflow.llm import language_model, near_duplicates, packing, pages, personal_data, quality, token_files
+from caseflow.llm import exact_duplicates, language_model, near_duplicates, packing, pages, periodic_runs, personal_data, quality, token_files
 from caseflow.llm.bpe import Bpe
 from caseflow.llm.spans import slices
 from caseflow.session import new_work_dir
@@ -86,3 +86,21 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Scores every document with a model of nine tenths of them, chosen by a checksum of doc_id."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
     return language_model.score_texts(documents(spark, folder), held_out)
+
+
+def repeated_passages(docs: DataFrame) -> DataFrame:
+    """Per document the longest run of a repeated passage, and digests of all runs and of the text without repeats."""
+    found = periodic_runs.collapse_runs(docs)
+    longest = F.array_sort("runs", lambda a, b: F.coalesce(  # stable order: greatest length, then smallest start and period
+        F.nullif(b["length"] - a["length"], F.lit(0)), F.nullif(a["start"] - b["start"], F.lit(0)), a["period"] - b["period"]).cast("int"))
+    best = F.get(longest, F.lit(0))
+    listed = F.array_join(F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"])), "\n")
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), best["start"].alias("start"), best["length"].alias("length"), best["period"].alias("period"),
+        F.floor(1000 * best["length"] / best["period"]).alias("exponent_milli"),
+        F.sha2(F.when(F.size("runs") > 0, F.concat(listed, F.lit("\n"))).otherwise(""), 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"))
+
+
+def exact_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the one that stays of all those whose texts differ in white space only."""
+    return exact_duplicates.exact_duplicates(documents(spark, folder))
