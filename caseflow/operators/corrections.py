@@ -52,3 +52,17 @@ def suggest_address_corrections(review: DataFrame, cities: DataFrame, zips: Data
     found = flagged.withColumn("suggested_zip", suggested).join(near, "city", "left")
     resolved = F.col("suggested_city").isNotNull() & F.col("suggested_zip").isNotNull()
     return found.select("vendor_id", "city", "suggested_city", "zip", "suggested_zip", resolved.alias("resolved"))
+
+
+def apply_address_corrections(vendor: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The raw vendor feed with the city and ZIP that reviewers confirmed (``vendor_id``, ``city``, ``zip``).
+
+    Every row of a corrected test takes the new values; where one is null, the old value stays. Residency is
+    tested afterwards as for any test, so a correction by itself admits none, and applying the same corrections
+    again changes nothing. Of several corrections of one test the last in text order counts.
+    """
+    confirmed = corrections.where(F.col("vendor_id").isNotNull()).groupBy("vendor_id").agg(F.max(F.struct("city", "zip")).alias("confirmed"))
+    joined = vendor.join(confirmed, vendor["participant_id"] == confirmed["vendor_id"], "left")
+    return joined.withColumns({
+        "customer_address_city": F.coalesce("confirmed.city", "customer_address_city"),
+        "zipcode": F.coalesce("confirmed.zip", "zipcode")}).select(*vendor.columns)

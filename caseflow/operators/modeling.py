@@ -7,10 +7,11 @@ values pulled to the Spark driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseflow import config as C
+from caseflow.functions import parse_mdy_slash
 
 
 # ---- nowcasting ----------------------------------------------------------------
@@ -47,18 +48,23 @@ def nowcast_recent_cases(delays: DataFrame, horizon: int = 60, as_of=None) -> Da
 
 # ---- forecasting ---------------------------------------------------------------
 
-def forecast_daily_cases(cases: DataFrame, as_of=None, window_days: int = 28, horizon: int = 28) -> DataFrame:
-    """Forecast positive and total people per day from a log-linear trend of recent days.
+def extract_day(incidents: DataFrame) -> Column:
+    """The latest day on which the raw registry extract says that an incident was created, as a scalar."""
+    return incidents.select(F.max(parse_mdy_slash(F.col("DtCreate")))).scalar()
 
-    Fits ``log(1 + y) = a + b t`` by least squares over the ``window_days``
-    calendar days up to ``as_of`` (default: the last reported
-    collection date), days without people counting as zero, and extends it
-    ``horizon`` days ahead.
+
+def forecast_daily_cases(cases: DataFrame, recorded_until, window_days: int = 14, horizon: int = 28,
+                         damping: float = 0.85) -> DataFrame:
+    """Forecast positive and total people per day from a damped log-linear trend of recent days.
+
+    Fits ``log(1 + y) = a + b t`` by least squares over ``window_days`` calendar
+    days, days without people counting as zero, and extends it ``horizon`` days
+    ahead. The slope shrinks by the factor ``damping`` each day, as waves level off. The
+    window ends with the latest collection date not after ``recorded_until`` (a date or
+    scalar column: the extract's own day), so mistyped dates in the future change nothing.
     """
-    if as_of is None:
-        as_of_col = cases.select(F.max("lab_collection_date")).scalar()
-    else:
-        as_of_col = F.lit(as_of).cast("date")
+    until = recorded_until if isinstance(recorded_until, Column) else F.lit(recorded_until).cast("date")
+    as_of_col = cases.where(F.col("lab_collection_date") <= until).select(F.max("lab_collection_date")).scalar()
     days = cases.sparkSession.range(1).select(
         F.explode(F.sequence(F.date_sub(as_of_col, window_days - 1), as_of_col,
                              F.expr("interval 1 day"))).alias("lab_collection_date"))
@@ -77,7 +83,7 @@ def forecast_daily_cases(cases: DataFrame, as_of=None, window_days: int = 28, ho
 
     params = fit_rows.agg(*fit("yp"), *fit("ya"))
     ahead = params.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon_day"))
-    tt = F.col("horizon_day") + (window_days - 1)
+    tt = window_days - 1 + (damping * (1 - F.pow(F.lit(damping), "horizon_day")) / (1 - damping) if damping != 1 else F.col("horizon_day"))
     return ahead.select(
         F.date_add(as_of_col, F.col("horizon_day")).alias("forecast_date"),
         "horizon_day",

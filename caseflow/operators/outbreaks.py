@@ -1,4 +1,4 @@
-"""Leads for case investigation: repeat infections and facilities with many recent positives."""
+"""Leads for case investigation: repeat infections with their tests, and facilities with many recent positives."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from caseflow import config as C
 from caseflow.config import DEFAULT, RuleConfig
-from caseflow.functions import is_blank, strip_upper
+from caseflow.functions import is_blank, null_safe_on, strip_upper
 from caseflow.operators.linking import PERSON_KEY
 
 
@@ -59,3 +59,38 @@ def facility_clusters(linked_status: DataFrame, window_days: int = 14, min_peopl
     return found.where(F.col("peak.people") >= min_people).select(
         "ordering_facility", F.col("peak.people").alias("peak_people"),
         F.date_from_unix_date(-F.col("peak.earlier")).alias("peak_end"), "total_people")
+
+
+def person_tests(registry_clean: DataFrame, labs_clean: DataFrame, vendor_clean: DataFrame,
+                 key: Sequence[str] = PERSON_KEY, cfg: RuleConfig = DEFAULT) -> DataFrame:
+    """The distinct dated test results of every person: lab reports by their incident's people, and vendor tests.
+
+    Both sides of the join are made distinct first, which leaves an incident at
+    most a row per day and result however many reports it has.
+    """
+    reports = labs_clean.where(F.col("elr_lab_collect").isNotNull() & F.col("incident_id").isNotNull()).select(
+        "incident_id", F.col("elr_lab_collect").alias("test_date"), F.col("lab_status").alias("result")).distinct()
+    people = registry_clean.where(F.col("incident_id").isNotNull()).select("incident_id", *key).distinct()
+    from_labs = reports.join(people, "incident_id").select(*key, "test_date", "result")
+    from_vendor = vendor_clean.where(F.col("lab_collection_date").isNotNull()).select(
+        *key, F.col("lab_collection_date").alias("test_date"), F.col("case_status").alias("result"))
+    tests = from_labs.unionByName(from_vendor).where(F.col("first_name").isNotNull())
+    return tests.withColumn("dob", F.coalesce("dob", F.lit(cfg.default_dob).cast("date"))).distinct()
+
+
+def tests_by_infection(episodes: DataFrame, tests: DataFrame, key: Sequence[str] = PERSON_KEY) -> DataFrame:
+    """Each test of an infected person with the infection nearest in time, and its days since that began.
+
+    A test within an infection's dates is 0 days from it; of two equally near
+    infections the earlier one is taken. A person's infections, which are months
+    apart and so few, travel as one array: a person with very many tests is an
+    ordinary skewed join key, which adaptive execution splits.
+    """
+    infections = episodes.groupBy(*key).agg(F.collect_list(F.struct("episode", "first_date", "last_date")).alias("infections"))
+    joined = tests.join(infections, null_safe_on(tests, infections, key)).select(
+        *[tests[c] for c in (*key, "test_date", "result")], "infections")
+    nearest = F.array_min(F.transform("infections", lambda e: F.struct(
+        F.greatest(F.datediff(e["first_date"], F.col("test_date")), F.datediff(F.col("test_date"), e["last_date"]), F.lit(0)).alias("distance"),
+        e["episode"].alias("episode"), e["first_date"].alias("first_date"))))
+    return joined.withColumn("nearest", nearest).select(
+        *key, "test_date", "result", "nearest.episode", F.datediff("test_date", "nearest.first_date").alias("days_from_start"))

@@ -23,6 +23,7 @@ from caseflow.session import new_work_dir
 from caseflow.sources import publish
 from caseflow.sources.delimited import write_delimited
 from caseflow.sources.publish import Published
+from caseflow.sources.staging import stage_write
 from caseflow.sources.tables import Feeds
 
 StepHook = Callable[[str], None]
@@ -50,13 +51,13 @@ def vendor_staging_job(spark: SparkSession, vendor: DataFrame, cities: DataFrame
 
     The vendor feed is scanned and written once, as a table partitioned by
     ``check_me``: its two partitions are the staged resident table and the
-    address review list.
+    address review list. A stop during the write leaves the tables of the run
+    before readable.
     """
     cleaning.require_columns(vendor, cleaning.REQUIRED_VENDOR, "vendor")
     on_step("validated")
-    path = f"{out_dir.rstrip('/')}/vendor_flagged"
     flagged = cleaning.vendor_with_flags(vendor, cities, zips)
-    flagged.write.mode("overwrite").partitionBy("check_me").parquet(path)
+    path = stage_write(flagged, f"{out_dir.rstrip('/')}/vendor_flagged", ("check_me",))
     on_step("flagged")
     table = spark.read.schema(flagged.schema).parquet(path)
     staged, review = (table.where(F.col("check_me") == k).select(*cleaning.VENDOR_COLUMNS) for k in (0, 1))

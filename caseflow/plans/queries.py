@@ -27,6 +27,7 @@ from caseflow.operators import (
     persons,
     quality,
     reports,
+    transmission,
     versions,
     vintages,
 )
@@ -371,6 +372,12 @@ def infection_episodes(spark: SparkSession, folder: str) -> DataFrame:
     return outbreaks.infection_episodes(_report(spark, folder).combined)
 
 
+def tests_by_infection(spark: SparkSession, folder: str) -> DataFrame:
+    """Every dated test of an infected person with the infection nearest in time."""
+    r = _report(spark, folder)
+    return outbreaks.tests_by_infection(outbreaks.infection_episodes(r.combined), outbreaks.person_tests(r.registry, r.labs, r.vendor))
+
+
 def facility_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Ordering facilities where several people tested positive within two weeks."""
     return outbreaks.facility_clusters(_report(spark, folder).linked_status)
@@ -498,7 +505,20 @@ def nowcast_recent_cases(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def forecast_daily_cases(spark: SparkSession, folder: str) -> DataFrame:
-    return modeling.forecast_daily_cases(_report(spark, folder).cases_by_date)
+    r = _report(spark, folder)
+    return modeling.forecast_daily_cases(r.cases_by_date, modeling.extract_day(r.feeds.registry))
+
+
+def reproduction_number(spark: SparkSession, folder: str) -> DataFrame:
+    """How many people one infected person goes on to infect, for each day, with its range."""
+    r = _report(spark, folder)
+    return transmission.reproduction_number(reports.daily_counts(r.reportable), modeling.extract_day(r.feeds.registry))
+
+
+def infection_date_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    """On which days the people counted positive were infected."""
+    r = _report(spark, folder)
+    return transmission.infection_date_estimate(reports.daily_counts(r.reportable), modeling.extract_day(r.feeds.registry))
 
 
 def positivity_anomalies(spark: SparkSession, folder: str) -> DataFrame:

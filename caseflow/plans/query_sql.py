@@ -638,3 +638,21 @@ s AS (SELECT vendor_id, city,
              THEN repeat('0', greatest(5 - length(base), 0)) || base END AS suggested_zip
       FROM u)
 SELECT *, suggested_city IS NOT NULL AND suggested_zip IS NOT NULL AS resolved FROM s""")
+
+CORRECTED_CASES_BY_DATE_SQL = f"""
+SELECT * FROM (WITH incidents AS ({REGISTRY_UPSERT_SQL.replace('FROM incidents', 'FROM main.incidents')}) SELECT * FROM ({CASES_BY_DATE_SQL}))"""
+
+TESTS_BY_INFECTION_SQL = with_pipeline(f"""
+, episodes AS ({INFECTION_EPISODES_SQL}),
+tests AS (
+  SELECT DISTINCT first_name, last_name, coalesce(dob, DATE '1900-01-01') AS dob, test_date, result FROM (
+    SELECT r.first_name, r.last_name, r.dob, l.elr_lab_collect AS test_date, l.lab_status AS result
+    FROM clean_labs l JOIN clean_registry r ON l.incident_id = r.incident_id
+    UNION ALL SELECT first_name, last_name, dob, lab_collection_date, case_status FROM clean_vendor)
+  WHERE test_date IS NOT NULL AND first_name IS NOT NULL),
+pairs AS (
+  SELECT t.*, e.episode, date_diff('day', e.first_date, t.test_date) AS days_from_start,
+         row_number() OVER (PARTITION BY t.first_name, t.last_name, t.dob, t.test_date, t.result ORDER BY
+           greatest(date_diff('day', t.test_date, e.first_date), date_diff('day', e.last_date, t.test_date), 0), e.episode) AS k
+  FROM tests t JOIN episodes e ON t.first_name = e.first_name AND t.last_name IS NOT DISTINCT FROM e.last_name AND t.dob = e.dob)
+SELECT first_name, last_name, dob, test_date, result, episode, days_from_start FROM pairs WHERE k = 1""")

@@ -100,28 +100,35 @@ def scan_delimited(spark: SparkSession, paths, delim: str = "|", **kw) -> DataFr
     return read_delimited(spark, paths, delim, trim=False, **kw)
 
 
+GUESSED_TYPES = {
+    "bigint": r"[+-]?(0|[1-9][0-9]*)",
+    "double": r"[+-]?(0|[1-9][0-9]*)?(\.[0-9]*)?([eE][+-]?[0-9]+)?",
+    "boolean": r"(?i)true|false",
+    "date": r"[0-9]{4}-[0-9]{2}-[0-9]{2}",
+    "timestamp": r"[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}.*",
+}
+"""Types that a column may be guessed to have, in order of preference, and how their values are written."""
+
+
 def scan_inferred(spark: SparkSession, paths, sep: str = "\t", sampling_ratio: float = 0.1,
-                  null_token: str = "NA") -> DataFrame:
-    """Delimited extract whose column types are guessed from a sample of its rows.
+                  null_token: str = "NA", multi_line: bool = True) -> DataFrame:
+    """Delimited extract, read by column name, whose column types are guessed from a sample of its rows.
 
-    The sample is a fraction of the rows (``samplingRatio``) rather than a
-    fixed row count, so the guessing pass stays proportional on large
-    inputs. A column the sample mistypes fails to parse later and becomes
-    null, so the known feeds are read as text instead.
+    A column gets the first of GUESSED_TYPES that fits all its values in the sample, else it stays text; so does
+    one without values there. Numbers with leading zeros, such as ZIP codes, are text. A value outside the sample
+    that doesn't fit becomes null, so the known feeds are read as text instead.
     """
-    return (
-        spark.read.option("header", True)
-        .option("sep", sep)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", True)
-        .option("inferSchema", True)
-        .option("samplingRatio", sampling_ratio)
-        .option("nullValue", null_token)
-        .option("ignoreLeadingWhiteSpace", True)
-        .option("ignoreTrailingWhiteSpace", True)
-        .csv(paths)
-    )
+    text = read_delimited(spark, paths, sep, null_tokens=(null_token,), multi_line=multi_line)
+
+    def misfits(name: str, kind: str) -> Column:
+        value = F.col(f"`{name}`")
+        fits = value.rlike(rf"\A({GUESSED_TYPES[kind]})\z") & value.try_cast(kind).isNotNull()
+        return F.count_if(value.isNotNull() & ~fits)
+
+    counts = [F.struct(F.count(f"`{c}`").alias("values"), *(misfits(c, t).alias(t) for t in GUESSED_TYPES)) for c in text.columns]
+    guesses = [next((t for t in GUESSED_TYPES if column["values"] and not column[t]), "string")
+               for column in text.sample(sampling_ratio, seed=0).agg(*counts).first()]
+    return text.select(*[F.col(f"`{c}`").try_cast(t).alias(c) for c, t in zip(text.columns, guesses, strict=True)])
 
 
 def write_delimited(df: DataFrame, path: str, sep: str, *, max_rows: int | None = None,

@@ -53,14 +53,16 @@ class Feeds:
         )
 
     @classmethod
-    def from_extracts(cls, spark: SparkSession, registry: str | Sequence[str], labs: str | Sequence[str]) -> "Feeds":
+    def from_extracts(cls, spark: SparkSession, registry: str | Sequence[str], labs: str | Sequence[str],
+                      multi_line: bool = True) -> "Feeds":
         """The registry and lab feeds from tab-separated extracts, as the source system exports them.
 
         Lab headers may carry spaces. Columns that a file lacks are null, but a
-        missing required one fails naming the column.
+        missing required one fails naming the column. Without ``multi_line``, for
+        extracts whose fields hold no line breaks, large files are read in parts.
         """
-        incidents = scan_tsv(spark, registry, required=cleaning.REQUIRED_REGISTRY, feed="registry", multi_line=True)
-        reports = scan_tsv(spark, labs, required=cleaning.LAB_EXTRACT_COLUMNS, feed="labs", multi_line=True,
+        incidents = scan_tsv(spark, registry, required=cleaning.REQUIRED_REGISTRY, feed="registry", multi_line=multi_line)
+        reports = scan_tsv(spark, labs, required=cleaning.LAB_EXTRACT_COLUMNS, feed="labs", multi_line=multi_line,
                            rename=lambda name: cleaning.SPACED_LAB_NAMES.get(name, name))
         ids = {c: F.col(c).cast("bigint") for c in ("IncidentID", "PersonId")}
         for _, column in cleaning.REGISTRY_COLUMNS:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from caseflow.operators import cleaning
-from caseflow.streaming import tables
+from caseflow.sources import staging
 
 
 def start_lab_status_counts(spark: SparkSession, source: str, schema: StructType, out_table: str,
@@ -27,7 +27,7 @@ def start_lab_status_counts(spark: SparkSession, source: str, schema: StructType
     counts = labs.groupBy("elr_result_date", "lab_status").agg(F.count(F.lit(1)).alias("n"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        tables.write_version(batch.coalesce(1), out_table, batch_id)
+        staging.write_version(batch.coalesce(1), out_table, batch_id)
 
     writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -35,4 +35,4 @@ def start_lab_status_counts(spark: SparkSession, source: str, schema: StructType
 
 
 def lab_status_counts(spark: SparkSession, out_table: str) -> DataFrame:
-    return tables.read_latest(spark, out_table)
+    return staging.read_latest(spark, out_table)

@@ -1,73 +1,162 @@
-"""Keeping the daily report current while registry and lab rows stream in.
-
-Registry and lab rows are appended, per micro-batch, to landing tables; after
-every batch the report is recomputed from everything landed so far plus the
-staged vendor table and republished. A later result can move a person from
-Negative to Positive on another date, so the report is revised as a whole
-rather than appended to.
+"""Keeping the daily report current while registry and lab rows arrive.
+
+``LiveReport`` keeps four tables in a folder: the current registry and the lab
+facts in buckets by incident, the entries of each person in buckets by person,
+and the daily totals. A batch reads and rewrites only the buckets it touches,
+recounts only the people whose entries changed, and corrects the totals by the
+difference. Each batch is a version of the tables; it counts once its totals,
+which are written last, are complete, so a stopped batch leaves no trace and can
+be applied again. Applying the same rows twice changes nothing.
 """
 
 from __future__ import annotations
 
 import threading
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from caseflow.plans.pipeline import CaseReport
-from caseflow.sources import files, publish
-from caseflow.sources.tables import Feeds
+from caseflow.functions import null_safe_on
+from caseflow.operators import cleaning, ledger
+from caseflow.operators.linking import PERSON_KEY
+from caseflow.operators.versions import VERSION_COLUMNS, base_versions
+from caseflow.sources import publish, staging
 from caseflow.streaming import tables
+from caseflow.streaming.registry import merge_newest
+
+REPORT = "cases_by_date"
+PERSON = "person"
+
+
+class LiveReport:
+    """The daily report over a registry that is corrected and extended batch by batch.
+
+    ``registry_schema`` is that of raw incidents. ``buckets`` must stay the same for the life of the folder.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, registry_schema: StructType, buckets: int = 64):
+        self.spark, self.folder, self.buckets = spark, folder.rstrip("/"), buckets
+        self._registry = base_versions(spark.createDataFrame([], registry_schema)).select(*VERSION_COLUMNS).schema
+        self._lock = threading.Lock()
+
+    def table(self, name: str) -> str:
+        return f"{self.folder}/{name}"
+
+    # ---- stored tables -------------------------------------------------------------
+
+    def _held(self, name: str, schema: StructType, version: int, touched: Sequence[int]) -> DataFrame:
+        """The rows of some buckets, as the version before ``version`` left them."""
+        newest = tables.newest_buckets(self.spark, self.table(name), before=version)
+        paths = [newest[b] for b in touched if b in newest]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def _store(self, rows: DataFrame, name: str, version: int, key: str) -> DataFrame:
+        """Writes rows as buckets of this version and reads them back."""
+        tables.write_buckets(rows, self.table(name), version, key, self.buckets)
+        return self.spark.read.schema(rows.schema).parquet(staging.version_path(self.table(name), version)).select(*rows.columns)
+
+    def _touched(self, rows: DataFrame, key: str) -> list[int]:
+        """The numbers of the buckets that rows fall in: at most ``buckets`` of them."""
+        return [r.bucket for r in rows.select(tables.bucket_of(key, self.buckets).alias("bucket")).distinct().collect()]
+
+    # ---- batches ---------------------------------------------------------------------
+
+    def start(self, incidents: DataFrame, labs_clean: DataFrame, vendor_clean: DataFrame | None) -> None:
+        """Begins with a base extract (which may be empty), lab reports and staged vendor tests; does nothing if begun before."""
+        if staging.latest_version(self.spark, self.table("totals")):
+            return
+        registry = self._store(base_versions(incidents).select(*VERSION_COLUMNS), "registry", 0, "IncidentID")
+        links = self._store(ledger.lab_links(labs_clean), "links", 0, "incident_id")
+        entries = ledger.registry_entries(registry, links)
+        if vendor_clean is not None:
+            entries = entries.unionByName(ledger.vendor_entries(vendor_clean))
+        held = self._store(entries.withColumn(PERSON, _person()), "entries", 0, PERSON)
+        staging.write_version(ledger.daily_totals(held), self.table("totals"), 0)
+
+    def apply(self, incidents: DataFrame | None = None, labs_clean: DataFrame | None = None) -> None:
+        """Takes in registry rows and lab reports, in any order.
+
+        A registry row with a later ``extracted_at`` replaces the incident's earlier versions, and an older one
+        changes nothing. Rows without that time belong to the base extract.
+        """
+        with self._lock:
+            spark = self.spark
+            version = staging.next_version(spark, self.table("totals"))
+            new_rows = spark.createDataFrame([], self._registry) if incidents is None else incidents.select(*VERSION_COLUMNS)
+            new_links = spark.createDataFrame([], ledger.LINKS) if labs_clean is None else ledger.lab_links(labs_clean)
+            ids = self._written(new_rows.select("IncidentID").union(new_links.select("incident_id")).distinct(), "incidents", version)
+            touched = self._touched(ids, "IncidentID")
+
+            # Both tables get this version even where nothing is new, which clears what a stopped batch has left there.
+            held_rows = self._held("registry", self._registry, version, touched)
+            merged = self._store(merge_newest(held_rows.unionByName(new_rows)) if incidents is not None else new_rows, "registry", version, "IncidentID")
+            held_links = self._held("links", ledger.LINKS, version, touched)
+            linked = self._store(held_links.unionByName(new_links).distinct() if labs_clean is not None else new_links, "links", version, "incident_id")
+            rows, links = merged if incidents is not None else held_rows, linked if labs_clean is not None else held_links
+
+            own_ids = ids.select(F.col("IncidentID").alias("incident_id"))
+            own_rows = rows.join(ids, "IncidentID", "left_semi")
+            entries = ledger.registry_entries(own_rows, links.join(own_ids, "incident_id", "left_semi")).withColumn(PERSON, _person())
+            people = self._written(ledger.registry_people(held_rows.join(ids, "IncidentID", "left_semi").unionByName(own_rows)), "people", version)
+
+            held = self._held("entries", entries.schema, version, self._touched(people.select(_person().alias(PERSON)), PERSON))
+            kept = held.join(own_ids, "incident_id", "left_anti").select(*entries.columns)
+            current = self._store(kept.unionByName(entries), "entries", version, PERSON)
+            before, after = (ledger.daily_totals(e.join(people, null_safe_on(e, people, PERSON_KEY), "left_semi")) for e in (held, current))
+            self._written(ledger.revised_totals(self.totals(), before, after), "totals", version)
+
+    def _written(self, rows: DataFrame, name: str, version: int) -> DataFrame:
+        return self.spark.read.schema(rows.schema).parquet(staging.write_version(rows, self.table(name), version))
+
+    def totals(self) -> DataFrame:
+        return staging.read_latest(self.spark, self.table("totals"))
+
+    def report(self) -> DataFrame:
+        """The report after the last complete batch, with the columns of the daily report."""
+        return ledger.report_of(self.totals())
+
+    def publish(self) -> None:
+        """Replaces the published report, one CSV file in the same folder."""
+        publish.publish_current(self.spark, self.report(), self.folder, REPORT)
+
+
+def _person() -> Column:
+    return F.xxhash64(*PERSON_KEY)
+
 
-_refresh_lock = threading.Lock()
-
-
-def _landed(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    if files.exists(spark, folder):
-        return spark.read.schema(schema).parquet(folder)
-    return spark.createDataFrame([], schema)
-
-
-def refresh_report(spark: SparkSession, out_dir: str, registry_schema: StructType, labs_schema: StructType,
-                   vendor_staged: DataFrame | None) -> None:
-    """Recompute the report from all landed rows, store it as the next version, republish it."""
-    out = out_dir.rstrip("/")
-    with _refresh_lock:
-        feeds = Feeds(registry=_landed(spark, f"{out}/landed/registry", registry_schema),
-                      labs=_landed(spark, f"{out}/landed/labs", labs_schema),
-                      vendor=None, cities=None, zips=None)
-        report = CaseReport(feeds, vendor_clean=vendor_staged, use_vendor=vendor_staged is not None)
-        prior = tables.latest_version(spark, f"{out}/report")
-        version = 0 if prior is None else int(prior.rsplit("=", 1)[1]) + 1
-        path = tables.write_version(report.cases_by_date, f"{out}/report", version)
-        publish.publish_current(spark, spark.read.parquet(path), out, "cases_by_date")
-
-
-def start_daily_report(spark: SparkSession, registry_source: str, registry_schema: StructType,
-                       labs_source: str, labs_schema: StructType, vendor_staged: DataFrame | None,
-                       out_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = None,
-                       available_now: bool = True) -> list[StreamingQuery]:
-    """Two streams (registry, labs) landing rows and refreshing the published report."""
-    out = out_dir.rstrip("/")
-
-    def landing(name: str, schema: StructType):
-        def sink(batch: DataFrame, batch_id: int) -> None:
-            batch.write.mode("overwrite").parquet(f"{out}/landed/{name}/batch={batch_id}")
-            refresh_report(spark, out, registry_schema, labs_schema, vendor_staged)
-        return sink
-
-    started = []
-    for name, source, schema in (("registry", registry_source, registry_schema),
-                                 ("labs", labs_source, labs_schema)):
-        reader = spark.readStream.schema(schema)
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        writer = reader.parquet(source).writeStream.option("checkpointLocation", f"{checkpoint_dir}/{name}")
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-        started.append(writer.foreachBatch(landing(name, schema)).start())
-    return started
-
-
-def current_report(spark: SparkSession, out_dir: str) -> DataFrame:
-    return tables.read_latest(spark, f"{out_dir.rstrip('/')}/report")
+def _start(rows: DataFrame, live: LiveReport, apply: Callable[[DataFrame], None], checkpoint: str, available_now: bool) -> StreamingQuery:
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        apply(batch)
+        live.publish()
+
+    writer = rows.writeStream.option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.foreachBatch(sink).start()
+
+
+def _read(spark: SparkSession, source: str, schema: StructType, max_files_per_trigger: int | None) -> DataFrame:
+    reader = spark.readStream.schema(schema)
+    return (reader.option("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else reader).parquet(source)
+
+
+def start_daily_report(spark: SparkSession, live: LiveReport, registry_source: str, registry_schema: StructType,
+                       labs_source: str, labs_schema: StructType, checkpoint_dir: str,
+                       max_files_per_trigger: int | None = None, available_now: bool = True) -> list[StreamingQuery]:
+    """Two streams, of new incidents and of lab reports, that both revise and publish the report.
+
+    A later result can move a person from Negative to Positive, on another date.
+    """
+    incidents = _read(spark, registry_source, registry_schema, max_files_per_trigger)
+    labs = _read(spark, labs_source, labs_schema, max_files_per_trigger)
+    return [_start(incidents, live, lambda batch: live.apply(incidents=base_versions(batch)), f"{checkpoint_dir}/registry", available_now),
+            _start(labs, live, lambda batch: live.apply(labs_clean=cleaning.clean_labs(batch)), f"{checkpoint_dir}/labs", available_now)]
+
+
+def start_registry_corrections(spark: SparkSession, live: LiveReport, source: str, schema: StructType, checkpoint: str,
+                               max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """A stream of registry re-extracts that revises and publishes the report."""
+    deltas = _read(spark, source, schema, max_files_per_trigger)
+    return _start(deltas, live, lambda batch: live.apply(incidents=batch), checkpoint, available_now)

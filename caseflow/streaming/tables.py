@@ -13,45 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow.sources import files
+from caseflow.sources.staging import PREFIX as _PREFIX
+from caseflow.sources.staging import version_path
 
-_PREFIX = "v="
 _BUCKET = "bucket="
+"""A version in buckets holds only the buckets that its batch changed."""
 
 
-def version_path(table: str, batch_id: int) -> str:
-    return f"{table.rstrip('/')}/{_PREFIX}{batch_id:012d}"
-
-
-def latest_version(spark: SparkSession, table: str, before: int | None = None) -> str | None:
-    """Path of the newest committed version (optionally older than batch ``before``)."""
-    best = None
-    for name in files.list_names(spark, table):
-        if not name.startswith(_PREFIX):
-            continue
-        k = int(name[len(_PREFIX):])
-        if before is not None and k >= before:
-            continue
-        path = f"{table.rstrip('/')}/{name}"
-        if files.exists(spark, f"{path}/_SUCCESS") and (best is None or k > best[0]):
-            best = (k, path)
-    return best[1] if best else None
-
-
-def write_version(df: DataFrame, table: str, batch_id: int) -> str:
-    path = version_path(table, batch_id)
-    df.write.mode("overwrite").parquet(path)
-    return path
-
-
-def read_latest(spark: SparkSession, table: str) -> DataFrame:
-    path = latest_version(spark, table)
-    if path is None:
-        raise FileNotFoundError(f"no committed version of {table}")
-    return spark.read.parquet(path)
-
-
-# ---- tables in buckets, of which a version holds only those that changed -----------
-
 def bucket_of(key: str, buckets: int):
     """The bucket of a row, by a hash of its key."""
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")

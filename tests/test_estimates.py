@@ -1,6 +1,7 @@
 """Approximate, matching and estimating queries checked against exact or brute-force answers."""
 
 import math
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -137,9 +138,26 @@ def test_forecast_shape(spark, sf_dir):
     assert [r["horizon_day"] for r in rows] == list(range(1, 29)) or sorted(r["horizon_day"] for r in rows) == list(range(1, 29))
 
 
+def test_forecast_ignores_dates_after_the_extract_and_beats_a_flat_line(spark):
+    """A made-up wave, seen up to its rise, its peak and its fall, with one mistyped date."""
+    first = date(2020, 3, 1)
+    wave = {first + timedelta(i): round(100 * math.exp(-(((i - 60) / 20) ** 2))) for i in range(120)}
+    forecast_error = flat_error = 0.0
+    for seen in (45, 60, 75):
+        until = first + timedelta(seen - 1)
+        rows = [(d, n, 2 * n) for d, n in wave.items() if d <= until] + [(date(9999, 9, 9), 1, 1)]
+        cases = spark.createDataFrame(rows, "lab_collection_date date, positive_per_day long, all_test_per_day long")
+        got = {r.forecast_date: r.positive_forecast for r in modeling.forecast_daily_cases(cases, date(2021, 1, 1), horizon=14).collect()}
+        assert min(got) == until + timedelta(1) and len(got) == 14
+        flat = sum(wave[until - timedelta(i)] for i in range(28)) / 28
+        forecast_error += sum(abs(n - wave[d]) for d, n in got.items())
+        flat_error += sum(abs(flat - wave[d]) for d in got)
+    assert forecast_error < flat_error
+
+
 def test_positivity_anomalies_are_extreme(spark, sf_dir):
     rows = Q.positivity_anomalies(spark, sf_dir).collect()
-    assert all(abs(r["z_score"]) >= 3 and r["total"] >= 5 for r in rows)
+    assert rows and all(abs(r["z_score"]) >= 3 and r["total"] >= 5 for r in rows)
 
 
 def test_result_text_classifier_held_out_accuracy(spark, sf_dir):

@@ -64,6 +64,7 @@ CASES = [
     ("record_disposition", S.RECORD_DISPOSITION_SQL),
     ("infection_episodes", S.INFECTION_EPISODES_SQL),
     ("facility_clusters", S.FACILITY_CLUSTERS_SQL),
+    ("tests_by_infection", S.TESTS_BY_INFECTION_SQL),
     ("suggest_address_corrections", S.SUGGEST_ADDRESS_CORRECTIONS_SQL),
 ]
 

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from caseflow.functions import ratio_half_even
 from caseflow.operators import matching, modeling, quality, versions
-from caseflow.sources import files, publish
-from caseflow.sources.delimited import scan_delimited, scan_tsv
+from caseflow.sources import files, publish, staging
+from caseflow.sources.delimited import scan_delimited, scan_inferred, scan_tsv
 from caseflow.sources.vendor_files import scan_vendor
 
 
@@ -99,4 +99,25 @@ def test_a_jump_from_no_positives_is_flagged(spark):
 def test_the_forecast_starts_after_the_last_reported_day(spark):
     rows = [(date(2020, 5, d), 100 if d < 10 else 1, 100 if d < 10 else 1) for d in range(1, 31)]
     cases = spark.createDataFrame(rows, "lab_collection_date date, positive_per_day bigint, all_test_per_day bigint")
-    assert modeling.forecast_daily_cases(cases).agg(F.min("forecast_date")).first()[0] == date(2020, 5, 31)
+    assert modeling.forecast_daily_cases(cases, date(2020, 12, 31)).agg(F.min("forecast_date")).first()[0] == date(2020, 5, 31)
+
+
+def test_guessed_types_follow_column_names(spark, tmp_path):
+    (tmp_path / "a.tsv").write_text("id\tzip\tname\tday\tshare\n" + "".join(f"{i}\t0{i}10\tA{i}\t2020-05-0{i}\t{i}.5\n" for i in range(1, 9)))
+    (tmp_path / "b.tsv").write_text("name\tid\tnote\tshare\nBo\t9\tNA\t2\n")
+    df = scan_inferred(spark, str(tmp_path), sampling_ratio=1.0)
+    assert dict(df.dtypes) == {"id": "bigint", "zip": "string", "name": "string", "day": "date", "share": "double", "note": "string"}
+    rows = {r.id: r for r in df.collect()}
+    assert len(rows) == 9 and rows[9].name == "Bo" and rows[9].share == 2.0 and rows[9].zip is None
+    assert (rows[3].zip, rows[3].name, rows[3].day) == ("0310", "A3", date(2020, 5, 3))
+
+
+def test_a_stop_during_staging_leaves_the_old_table_readable(spark, tmp_path):
+    path = str(tmp_path / "staged")
+    staging.stage_write(spark.range(3), path)
+    broken = spark.range(5).select(F.when(F.col("id") == 4, F.raise_error(F.lit("stopped"))).otherwise(F.col("id")).cast("long").alias("id"))
+    with pytest.raises(Exception, match="stopped"):
+        staging.stage_write(broken, path)
+    assert staging.stage_read(spark, path).count() == 3
+    staging.stage_write(spark.range(7), path)
+    assert staging.stage_read(spark, path).count() == 7
