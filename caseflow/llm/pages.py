@@ -38,11 +38,14 @@ PARTS = frozenset("li dt dd tr td th".split())
 OTHER_TAGS = frozenset("head nav footer aside form button select dialog svg object menu".split())
 OTHER_CLASSES = frozenset("""
 ad ads advert adverts advertisement advertisements sponsor sponsored promo promotion banner cookie cookies consent notice notices sidebar
-menu nav navbar navigation breadcrumb breadcrumbs comment comments disqus related share sharing social newsletter subscribe popup modal
+menu nav navbar navigation breadcrumb breadcrumbs comment comments replies disqus related share sharing social newsletter subscribe popup modal
 footer masthead
 """.split())
 """Words in a class, id or role that mark an element as no part of the article."""
 
+HEADERS = frozenset({"header", "banner", "topbar"})
+"""Tags and words in a class, id or role of headers. Inside a marked article they hold its title, elsewhere the site's name."""
+
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 HOLDERS = frozenset("ul ol dl table select article section div body html".split())
 """Elements inside which a start tag closes no element further out."""
@@ -54,6 +57,7 @@ class Page(NamedTuple):
     tags: list[str]
     parents: list[int]
     other: list[bool]
+    headers: list[bool]
     hashes: list[int]
     sizes: list[int]
     pieces: list[tuple[int, int, str]]
@@ -61,12 +65,18 @@ class Page(NamedTuple):
 
 def parse(source: str) -> Page:
     """Parses any text as HTML: unclosed elements end with their parents, and stray end tags are ignored."""
-    page = Page(["html"], [-1], [False], [0], [0], [])
+    page = Page(["html"], [-1], [False], [False], [0], [0], [])
     stack, inner, block, at = [0], [[]], 0, 0
+    places: dict[str, list[int]] = {}  # of the open elements with a tag, in the stack
+    holders: list[int] = []
 
     def close(upto: int) -> None:
         while len(stack) > upto:
             node, parts = stack.pop(), inner.pop()
+            if stack:
+                places[page.tags[node]].pop()
+                if page.tags[node] in HOLDERS:
+                    holders.pop()
             page.hashes[node] = xxhash.xxh64_intdigest("\0".join([page.tags[node], *parts])) >> 1
             if inner:
                 inner[-1].append(str(page.hashes[node]))
@@ -91,25 +101,25 @@ def parse(source: str) -> Page:
             continue
         block += tag not in INLINE
         if ends:
-            place = next((k for k in range(len(stack) - 1, 0, -1) if page.tags[stack[k]] == tag), 0)
-            if place:
-                close(place)
+            if places.get(tag):
+                close(places[tag][-1])
             continue
-        implied = CLOSES.get(tag) or (set() if tag in INLINE else {"p"})
-        for k in range(len(stack) - 1, 0, -1):
-            if page.tags[stack[k]] in implied:
-                close(k)
-                break
-            if page.tags[stack[k]] in HOLDERS:
-                break
+        implied = CLOSES.get(tag) or (() if tag in INLINE else ("p",))
+        last = max((places[t][-1] for t in implied if places.get(t)), default=0)
+        if last > (holders[-1] if holders else 0):
+            close(last)
         words = {w for c in CLASSES.findall(found[3]) for w in re.split(r"[^a-z]+", c.lower())} if "=" in found[3] else set()
         page.tags.append(tag)
         page.parents.append(stack[-1])
         page.other.append(tag in OTHER_TAGS or tag in RAW or tag not in ("html", "body", "article", "main") and not words.isdisjoint(OTHER_CLASSES))
+        page.headers.append(tag == "header" or not words.isdisjoint(HEADERS))
         page.hashes.append(0)
         page.sizes.append(0)
         if tag in VOID or found[3].endswith("/") and tag in ("svg", "path"):
             continue
+        places.setdefault(tag, []).append(len(stack))
+        if tag in HOLDERS:
+            holders.append(len(stack))
         stack.append(len(page.tags) - 1)
         inner.append([])
         if tag in RAW:
@@ -154,7 +164,7 @@ def main_text(page: Page, template: frozenset[int]) -> str:
     content, kept = roots(page), []
     repeated = {i for i, h in template_candidates(page).items() if h in template} if template else ()
     for i, parent in enumerate(page.parents):
-        gone = page.other[i] or i in repeated
+        gone = page.other[i] or i in repeated or page.headers[i] and content == {0}
         kept.append(not gone and (i in content or parent >= 0 and kept[parent]))
     blocks: dict[int, list[str]] = {}
     for node, block, text in page.pieces:

@@ -10,6 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 SLICE_BYTES = 2 << 20
 """Bytes of text that a task looks at together. A longer single text is still taken whole."""
@@ -18,6 +19,9 @@ _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
+LONG_SPAN = 256
+"""Bytes beyond which a span is hashed on its own: the running sum gives certain pairs of much longer spans equal hashes."""
+
 _BASE = 0x9E3779B97F4A7C15
 _powers = np.ones((2, 1), np.uint64)
 
@@ -63,7 +67,10 @@ def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndar
         _powers = np.multiply.accumulate(factors, axis=1)
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers[0, : len(data)], out=total[1:])
-    return mix((total[end] - total[start]) * _powers[1, start] + (end - start).astype(np.uint64))
+    hashes = mix((total[end] - total[start]) * _powers[1, start] + (end - start).astype(np.uint64))
+    for k in np.flatnonzero(end - start > LONG_SPAN).tolist():
+        hashes[k] = xxhash.xxh3_64_intdigest(data[start[k] : end[k]])
+    return hashes
 
 
 def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

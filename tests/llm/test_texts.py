@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import pyarrow as pa
@@ -146,6 +147,20 @@ def test_pages_lose_what_the_site_repeats(spark):
     assert found == {**{i: f"Title {i}\n\nOne & {i} two\n\nthree {i}" for i in range(6)}, 10: "", 11: "Our site since 1999\n\nend", 12: "just text"}
 
 
+def test_unclosed_tags_take_time_in_proportion():
+    start = time.perf_counter()
+    page = pages.parse("<body>" + "<b>x" * 100_000 + "<p>end</p></i>" * 1000)
+    assert len(page.tags) == 101_002 and pages.main_text(page, frozenset()).endswith("end")
+    assert time.perf_counter() - start < 30
+
+
+def test_a_lone_page_without_a_marked_article_loses_its_header():
+    body = '<div class="header">My site</div><header>Welcome</header><p>The text.</p><div class="reader-replies">First!</div>'
+    assert pages.main_text(pages.parse(f"<body>{body}</body>"), frozenset()) == "The text."
+    marked = "<article><header><h1>Title</h1></header><p>The text.</p></article>"
+    assert pages.main_text(pages.parse(f"<body>{body}{marked}</body>"), frozenset()) == "Title\n\nThe text."
+
+
 def test_article_text_stays_however_often_a_site_repeats_it(spark):
     page = "<body><div>All about gardens</div><p>Day {0} was <b>not</b> dry{0}.</p>{1}<ul><li>salt</li><li>herb {0}</li></ul></body>"
     rows = [(i, f"http://h.org/{i}", page.format(i, "<h2>Conclusion</h2>" if i < 6 else "")) for i in range(40)]

@@ -42,6 +42,12 @@ def test_ids_and_texts_equal_the_library(codec):
     check(codec, TEXTS)
 
 
+def test_long_words_that_a_running_sum_confuses(codec):
+    """The Thue-Morse word and its complement have equal polynomial hashes, whatever the base."""
+    word = "".join("ab"[bin(i).count("1") % 2] for i in range(2048))
+    check(codec, [word, word.translate(str.maketrans("ab", "ba")), word])
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.text(st.sampled_from("aeT'sl .,\n\t|<>1é́ß 😀"), max_size=30), min_size=1, max_size=4))
 def test_any_texts_equal_the_library(codec, texts):
