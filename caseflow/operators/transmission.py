@@ -6,7 +6,6 @@ which only mistyped dates have.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,6 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caseflow.functions.gamma import gamma_quantile
+
 
 def delay_weights(power: float, rate: float, longest: int) -> np.ndarray:
     """Weights of 1 to ``longest`` days proportional to days^power * exp(-rate * days), summing to 1."""
@@ -32,24 +33,6 @@ WINDOW = 7
 PRIOR_SHAPE, PRIOR_RATE, LEAST_CASES = 1.0, 0.2, 12
 
 
-def gamma_quantile(shape: np.ndarray, chance: float) -> np.ndarray:
-    """Values that a gamma variable of rate 1 stays below with the given chance, by bisection on its power series."""
-    spread = 12 * np.sqrt(shape) + 40
-    low, high = np.maximum(shape - spread, 0.0), shape + spread
-    log_gamma = np.array([math.lgamma(s + 1) for s in shape])
-    for _ in range(80):
-        x = (low + high) / 2
-        term = total = np.ones_like(x)
-        step = 0
-        while (term > 1e-17 * total).any():
-            step += 1
-            term = term * x / (shape + step)
-            total = total + term
-        below = np.exp(shape * np.log(np.maximum(x, 1e-300)) - x - log_gamma) * total < chance
-        low, high = np.where(below, x, low), np.where(below, high, x)
-    return (low + high) / 2
-
-
 def positive_days(daily: DataFrame, until: Column) -> DataFrame:
     """``day`` and its positive people ``n``, for days with any up to ``until``."""
     return daily.where((F.col("lab_collection_date") <= until) & (F.col("positive_per_day") > 0)).select(

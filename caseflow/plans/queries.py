@@ -8,7 +8,7 @@ operators, wired by ``CaseReport``.
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +17,10 @@ from caseflow.operators import (
     approx,
     audits,
     cleaning,
+    cluster_scan,
     corrections,
     disposition,
+    drift,
     labs,
     linking,
     matching,
@@ -482,6 +484,19 @@ def approx_top_result_texts(spark: SparkSession, folder: str) -> DataFrame:
     return approx.top_result_texts(_report(spark, folder).labs)
 
 
+def month_ranges(first: date = date(2020, 3, 1), months: int = 12) -> list[tuple[date, date]]:
+    """Every range from the first day of a month to the last day of the same or a later month."""
+    starts = [date(first.year + (first.month - 1 + m) // 12, (first.month - 1 + m) % 12 + 1, 1) for m in range(months + 1)]
+    return [(a, b - timedelta(days=1)) for k, a in enumerate(starts) for b in starts[k + 1:]]
+
+
+def sketch_rollups(spark: SparkSession, folder: str, ranges: list[tuple[date, date]] | None = None) -> DataFrame:
+    """Stores a summary of each day's tested people, and answers date ranges from the stored summaries."""
+    path = f"{new_work_dir(spark, 'day-summaries')}/people"
+    staging.stage_write(approx.day_summaries(_report(spark, folder).combined), path)
+    return approx.people_in_ranges(staging.stage_read(spark, path), month_ranges() if ranges is None else ranges)
+
+
 # ---- person matching ------------------------------------------------------------
 
 def fuzzy_person_match(spark: SparkSession, folder: str) -> DataFrame:
@@ -521,6 +536,19 @@ def infection_date_estimate(spark: SparkSession, folder: str) -> DataFrame:
     return transmission.infection_date_estimate(reports.daily_counts(r.reportable), modeling.extract_day(r.feeds.registry))
 
 
+def zip_outbreak_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Areas and periods with more positive people than chance explains. The scan reads a small written table of counts."""
+    r = _report(spark, folder)
+    path = f"{new_work_dir(spark, 'outbreak-scan')}/cases"
+    staging.stage_write(cluster_scan.area_cases(r.reportable_with(["zip"]), modeling.extract_day(r.feeds.registry)), path)
+    return cluster_scan.zip_outbreak_scan(staging.stage_read(spark, path))
+
+
+def extract_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Registry columns whose make-up changed from one month of re-extracts to the next."""
+    return drift.extract_drift(Feeds.from_folder(spark, folder, with_deltas=True).deltas)
+
+
 def positivity_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     rep = _report(spark, folder).reportable_with(["lhj", "performing_lab"])
     return modeling.positivity_anomalies(rep)

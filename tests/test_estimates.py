@@ -6,7 +6,7 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from caseflow.operators import labs, matching, modeling, vintages
+from caseflow.operators import approx, labs, matching, modeling, vintages
 from caseflow.plans import queries as Q
 from caseflow.plans import query_sql as S
 from caseflow.plans.pipeline import CaseReport
@@ -24,6 +24,23 @@ def test_approx_distinct_persons_within_five_percent(spark, sf_dir):
     assert all(abs(r["approx_persons"] - r["count"]) <= 0.05 * r["count"] for r in rows)
 
 
+def test_people_in_ranges_within_five_percent(spark, sf_dir):
+    people = Q.combine_sources(spark, sf_dir).select("first_name", "last_name", "dob", "lab_collection_date").distinct().collect()
+    ranges = [*Q.month_ranges(), (date(1890, 1, 1), date(1890, 1, 2))]
+    got = {(r.from_date, r.to_date): r.approx_persons for r in Q.sketch_rollups(spark, sf_dir, ranges + ranges[:3]).collect()}
+    assert len(Q.month_ranges()) == 78 and got.keys() == set(ranges)
+    for a, b in ranges:
+        exact = len({tuple(p)[:3] for p in people if p.lab_collection_date and a <= p.lab_collection_date <= b})
+        assert abs(got[a, b] - exact) <= 0.05 * exact
+
+
+def test_stored_days_can_be_stored_again(spark):
+    day = date(2020, 5, 1)
+    tests = spark.createDataFrame([("A", None, day, day), ("B", "C", day, day)], "first_name string, last_name string, dob date, lab_collection_date date")
+    days = approx.day_summaries(tests)
+    assert approx.people_in_ranges(days.union(days), [(day, day)]).first().approx_persons == pytest.approx(2, abs=0.01)
+
+
 def test_approx_quantiles_rank_bound(spark, sf_dir):
     values = sorted(r["tt"] for r in Q.reportable_persons(spark, sf_dir).where(F.col("lab_result_date").isNotNull())
                     .select(F.datediff("lab_result_date", "lab_collection_date").alias("tt"))

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from caseflow.functions.gamma import gamma_quantile
 from caseflow.operators import transmission as T
 
 FIRST = date(2020, 3, 1)
@@ -22,9 +23,9 @@ def until(day):
 
 
 def test_gamma_quantiles():
-    assert T.gamma_quantile(np.array([1.0]), 0.975)[0] == pytest.approx(-math.log(0.025))
+    assert gamma_quantile(np.array([1.0]), 0.975)[0] == pytest.approx(-math.log(0.025))
     for shape in (13, 400):
-        x = T.gamma_quantile(np.array([float(shape)]), 0.025)[0]  # for whole shapes a Poisson sum
+        x = gamma_quantile(np.array([float(shape)]), 0.025)[0]  # for whole shapes a Poisson sum
         below = 1 - sum(math.exp(k * math.log(x) - x - math.lgamma(k + 1)) for k in range(shape))
         assert below == pytest.approx(0.025, abs=1e-9)
 
