@@ -19,6 +19,7 @@ from caseflow.operators import (
     cleaning,
     cluster_scan,
     corrections,
+    disclosure,
     disposition,
     drift,
     labs,
@@ -289,6 +290,16 @@ def cases_by_zip(spark: SparkSession, folder: str) -> DataFrame:
     return reports.cases_by_zip(_report(spark, folder).reportable_with(["zip"]))
 
 
+def suppressed_reports(spark: SparkSession, folder: str, min_count: int = 11) -> DataFrame:
+    """Publishes people by ZIP and status without small counts or what would give them away."""
+    out = new_work_dir(spark, "suppressed-reports")
+    hidden = disclosure.suppressed_reports(reports.cases_by_zip(_report(spark, folder).reportable_with(["zip"])), min_count)
+    staging.stage_write(hidden, f"{out}/table")
+    table = staging.stage_read(spark, f"{out}/table")
+    publish.publish_current(spark, table, out, "cases_by_zip", order_by="zip5")
+    return table
+
+
 def cases_by_age_band(spark: SparkSession, folder: str) -> DataFrame:
     return reports.cases_by_age_band(_report(spark, folder).reportable)
 
