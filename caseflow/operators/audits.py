@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caseflow.operators import resolution
 from caseflow.operators.linking import PERSON_KEY
 
 
@@ -55,17 +56,14 @@ def audit_people_by_status(linked_status: DataFrame, combined: DataFrame) -> Dat
     return people_by_status(linked_status, "linked").unionByName(people_by_status(combined, "combined"))
 
 
-def audit_status_funnel(status: DataFrame, persons: DataFrame, reportable: DataFrame) -> DataFrame:
-    """People per final status at each resolution stage."""
-    def stage(df: DataFrame, name: str) -> DataFrame:
-        return df.groupBy("final_stat").agg(F.count(F.lit(1)).alias("n")).select(
-            F.lit(name).alias("stage"), "final_stat", "n"
-        )
-    return (
-        stage(status, "person_status")
-        .unionByName(stage(persons, "one_record"))
-        .unionByName(stage(reportable, "reportable"))
-    )
+def audit_status_funnel(combined: DataFrame, key: Sequence[str] = PERSON_KEY) -> DataFrame:
+    """People per final status at each resolution stage, all from one aggregation by person."""
+    people = resolution.person_status(combined, key, F.min(resolution.choice_struct()).alias("chosen"))
+    dated = F.when(F.col("chosen.lab_collection_date").isNotNull(), F.col("chosen.final_stat"))
+    stages = {"person_status": F.col("final_stat"), "one_record": F.col("chosen.final_stat"), "reportable": dated}
+    reached = F.explode(F.array(*[F.struct(F.lit(name).alias("stage"), stat.alias("final_stat")) for name, stat in stages.items()]))
+    each = people.select(reached.alias("reached")).select("reached.*").where(F.col("final_stat").isNotNull())
+    return each.groupBy("stage", "final_stat").agg(F.count(F.lit(1)).alias("n"))
 
 
 def audit_missing_dates(persons: DataFrame) -> DataFrame:

@@ -58,12 +58,13 @@ def final_stat_expr() -> Column:
     )
 
 
-def person_status(records: DataFrame, key: Sequence[str] = PERSON_KEY) -> DataFrame:
-    """One row per person: status counts and final status."""
+def person_status(records: DataFrame, key: Sequence[str] = PERSON_KEY, *more: Column) -> DataFrame:
+    """One row per person: status counts, any further aggregates, and final status."""
     resolved = records.groupBy(*key).agg(
         F.count_if(F.col("case_status") == C.NEGATIVE).alias("negative"),
         F.count_if(F.col("case_status") == C.POSITIVE).alias("positive"),
         F.count_if(F.col("case_status") == C.UNKNOWN).alias("unknown"),
+        *more,
     )
     return resolved.withColumn("final_stat", final_stat_expr())
 

@@ -150,8 +150,7 @@ def audit_people_by_status(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def audit_status_funnel(spark: SparkSession, folder: str) -> DataFrame:
-    r = _report(spark, folder)
-    return audits.audit_status_funnel(r.person_status, r.persons, r.reportable)
+    return audits.audit_status_funnel(_report(spark, folder).combined)
 
 
 def audit_missing_dates(spark: SparkSession, folder: str) -> DataFrame:

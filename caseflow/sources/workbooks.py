@@ -14,6 +14,7 @@ import io
 import re
 import zipfile
 from collections.abc import Iterator, Sequence
+from itertools import islice
 from xml.etree import ElementTree as ET
 
 import pandas as pd
@@ -53,58 +54,58 @@ def _first_sheet_path(z: zipfile.ZipFile) -> str:
     raise ValueError("workbook has no first sheet")
 
 
-def read_first_sheet(content: bytes) -> list[list[str | None]]:
-    """Rows of the first sheet as lists of cell text (None for empty or missing cells)."""
+def _items(z: zipfile.ZipFile, part: str, tag: str) -> Iterator[ET.Element]:
+    """The elements of a part with a tag, each parsed only when it is asked for and dropped afterwards."""
+    with z.open(part) as stream:
+        for _, node in ET.iterparse(stream):
+            if node.tag == f"{{{_NS['m']}}}{tag}":
+                yield node
+                node.clear()
+
+
+def first_sheet_rows(content: bytes) -> Iterator[list[str | None]]:
+    """Rows of the first sheet as lists of cell text (None for empty or missing cells), read one by one."""
     with zipfile.ZipFile(io.BytesIO(content)) as z:
+        strings = map(_text_of, _items(z, "xl/sharedStrings.xml", "si")) if "xl/sharedStrings.xml" in z.namelist() else iter(())
         shared: list[str] = []
-        if "xl/sharedStrings.xml" in z.namelist():
-            sst = ET.fromstring(z.read("xl/sharedStrings.xml"))
-            shared = [_text_of(si) for si in sst.findall("m:si", _NS)]
-        sheet = ET.fromstring(z.read(_first_sheet_path(z)))
-    rows: list[list[str | None]] = []
-    for row in sheet.iterfind("m:sheetData/m:row", _NS):
-        cells: dict[int, str | None] = {}
-        for pos, c in enumerate(row.findall("m:c", _NS)):
-            ref = c.get("r")
-            col = _column_index(_CELL_REF.match(ref).group(1)) if ref else pos
-            kind = c.get("t")
-            if kind == "inlineStr":
-                is_node = c.find("m:is", _NS)
-                value = _text_of(is_node) if is_node is not None else None
-            else:
-                v = c.find("m:v", _NS)
-                value = v.text if v is not None else None
-                if kind == "s" and value is not None:
-                    value = shared[int(value)]
-            cells[col] = value if value != "" else None
-        width = max(cells) + 1 if cells else 0
-        rows.append([cells.get(i) for i in range(width)])
-    return rows
+        for row in _items(z, _first_sheet_path(z), "row"):
+            cells: dict[int, str | None] = {}
+            for pos, c in enumerate(row.findall("m:c", _NS)):
+                ref = c.get("r")
+                col = _column_index(_CELL_REF.match(ref).group(1)) if ref else pos
+                kind = c.get("t")
+                if kind == "inlineStr":
+                    is_node = c.find("m:is", _NS)
+                    value = _text_of(is_node) if is_node is not None else None
+                else:
+                    v = c.find("m:v", _NS)
+                    value = v.text if v is not None else None
+                    if kind == "s" and value is not None:
+                        shared.extend(islice(strings, max(0, int(value) + 1 - len(shared))))
+                        value = shared[int(value)]
+                cells[col] = value if value != "" else None
+            width = max(cells) + 1 if cells else 0
+            yield [cells.get(i) for i in range(width)]
 
 
 def _headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        out = []
-        for content in batch["content"]:
-            rows = read_first_sheet(content)
-            out.append([h for h in rows[0] if h is not None] if rows else [])
+        out = [[h for h in next(first_sheet_rows(content), []) if h is not None] for content in batch["content"]]
         yield pd.DataFrame({"path": batch["path"], "header": out})
 
 
+ROWS_AT_ONCE = 10_000
+
+
 def _rows_fn(columns: Sequence[str]):
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for content in batch["content"]:
-                rows = read_first_sheet(content)
-                if not rows:
-                    continue
-                header = rows[0]
-                index = {name: i for i, name in enumerate(header) if name is not None}
-                data = {
-                    c: [r[index[c]] if c in index and index[c] < len(r) else None for r in rows[1:]]
-                    for c in columns
-                }
-                yield pd.DataFrame(data, columns=list(columns), dtype=object)
+                rows = first_sheet_rows(content)
+                index = {name: i for i, name in enumerate(next(rows, [])) if name is not None}
+                while some := list(islice(rows, ROWS_AT_ONCE)):
+                    data = {c: [r[index[c]] if c in index and index[c] < len(r) else None for r in some] for c in columns}
+                    yield pd.DataFrame(data, columns=list(columns), dtype=object)
     return decode
 
 
@@ -112,8 +113,8 @@ def ingest_workbooks(spark: SparkSession, folder: str | Sequence[str], columns:
                      pattern: str = "*.xlsx", required: Sequence[str] = ()) -> DataFrame:
     """One row per data row of every workbook's first sheet, columns named by its header row.
 
-    Without ``columns`` the header rows are read first (one short task per
-    workbook; each distinct header goes back to the Spark driver once) and
+    Without ``columns`` the header rows, and no others, are read first (one short task
+    per workbook; each distinct header goes back to the Spark driver once) and
     the result has the union of their names, in the order they first appear
     when the workbooks are taken by path. A workbook without a ``required``
     column fails the read.

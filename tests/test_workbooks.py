@@ -3,7 +3,7 @@
 import io
 import zipfile
 
-from caseflow.sources.workbooks import ingest_workbooks, read_first_sheet
+from caseflow.sources.workbooks import first_sheet_rows, ingest_workbooks
 
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -44,7 +44,7 @@ def _workbook(rows: list[list]) -> bytes:
 
 
 def test_read_first_sheet_keeps_gaps():
-    rows = read_first_sheet(_workbook([["a", "b", "c"], ["1", None, "3"]]))
+    rows = list(first_sheet_rows(_workbook([["a", "b", "c"], ["1", None, "3"]])))
     assert rows == [["a", "b", "c"], ["1", None, "3"]]
 
 
