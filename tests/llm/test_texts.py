@@ -1,5 +1,6 @@
 """Text operators against brute-force versions. All texts, addresses, numbers and chat turns are made up for the tests."""
 
+import functools
 import math
 import random
 import re
@@ -193,31 +194,51 @@ def test_fingerprints_tell_edits_from_other_texts():
     assert near[0] == 1 and near[1] > 0.9 and near[2] == 0 and fingerprints.likeness(pairs[1], made)[3] == 1
 
 
-def test_scores_equal_a_plain_katz_model(spark, monkeypatch):
-    monkeypatch.setattr(language_model, "BLOCK_DOCS", 25)
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_scores_equal_a_plain_katz_model(spark, monkeypatch, order):
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 6000)
     rng = random.Random(9)
-    rows = [(i, " ".join(rng.choice(WORDS[: rng.randint(2, 18)]).title() for _ in range(rng.randint(0, 60))), i % 5 == 0) for i in range(150)] + [(None, None, None), (5, "unknown words", True)]
-    texts = [([*(w.lower() for w in split(t)), None], bool(h)) for _, t, h in rows]
-    words, pairs, before = Counter(), Counter(), Counter()
+    rows = [(i, " ".join(rng.choice(WORDS[: rng.randint(2, 18)]).title() for _ in range(rng.randint(0, 60))), i % 5 == 0, 1) for i in range(150)]
+    rows += [(None, None, None, 2), (5, "unknown words", True, 3), (6, rows[6][1], True, 3), (7, "once only here", False, 4)]
+    texts = [([*(w.lower() for w in split(t)), None], bool(h)) for _, t, h, _ in rows]
+    grams = [Counter() for _ in range(order + 1)]  # by length, each with the words before it
+    before = [Counter() for _ in range(order + 1)]
+
+    def with_history(tokens, length):
+        padded = ["<"] * (length - 1) + tokens
+        return [tuple(padded[k : k + length]) for k in range(len(tokens))]
+
     for tokens, held_out in texts:
-        if not held_out:
-            words.update(tokens)
-            pairs.update(zip(["<", *tokens], tokens, strict=False))
-            before.update(["<", *tokens[:-1]])
-    total, kinds = sum(words.values()), len(words)
-    often = Counter(pairs.values())
-    worth = language_model.discounted_counts([often[k] for k in range(1, 7)])
-    value = {p: worth[n - 1] if n <= 5 else n - 0.1 for p, n in pairs.items()}
-    left, taken = defaultdict(float), defaultdict(float)
-    base = lambda w: (words[w] + 0.1) / (total + 0.1 * (kinds + 1))
-    for (h, w), n in pairs.items():
-        left[h] += (n - value[h, w]) / before[h]
-        taken[h] += base(w)
-    wanted = [sum(math.log10(value[h, w] / before[h] if (h, w) in pairs else base(w) * (left[h] / (1 - taken[h]) if h in before else 1)) for h, w in zip(["<", *t], t, strict=False)) for t, _ in texts]
-    found = language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string, held boolean"), F.col("held")).collect()
+        for length in range(1, order + 1) if not held_out else ():
+            grams[length].update(with_history(tokens, length))
+            before[length].update(g[:-1] for g in with_history(tokens, length))
+    total, kinds = grams[1].total(), len(grams[1])
+    worth = [language_model.discounted_counts([Counter(g.values())[k] for k in range(1, 7)]) for g in grams]
+    after = [defaultdict(list) for _ in grams]
+    for length, found in enumerate(grams):
+        for gram in found:
+            after[length][gram[:-1]].append(gram)
+
+    @functools.cache
+    def weight(history):
+        seen = after[len(history) + 1][history]
+        return (1 - sum(chance(g) for g in seen)) / (1 - sum(chance(g[1:]) for g in seen))
+
+    @functools.cache
+    def chance(gram):
+        n, length = grams[len(gram)][gram], len(gram)
+        if length == 1:
+            return (n + 0.1) / (total + 0.1 * (kinds + 1))
+        if n:
+            return (worth[length][n - 1] if n <= 5 else n - 0.1) / before[length][gram[:-1]]
+        return chance(gram[1:]) * (weight(gram[:-1]) if before[length][gram[:-1]] else 1)
+
+    wanted = [sum(math.log10(chance(g)) for g in with_history(tokens, order)) for tokens, _ in texts]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, held boolean, block int")
+    found = language_model.score_texts(docs, F.col("held"), order).collect()
     assert sorted(r.score for r in found) == pytest.approx(sorted(wanted))
     assert {r.train_tokens for r in found} == {total}
-    for h in ("the", "<"):  # the model's probabilities after a word sum to one
-        seen = {w: value[h, w] / before[h] for w in words if (h, w) in pairs}
-        unseen = 1 - sum(base(w) for w in seen)
-        assert sum(seen.values()) + unseen * left[h] / (1 - taken[h]) == pytest.approx(1)
+    vocabulary = [w for (w,) in grams[1]]
+    for history in [("<",) * (order - 1), *list(after[order])[:5]]:  # what may follow a history sums to one, but for one unknown word
+        assert sum(chance((*history, w)) for w in [*vocabulary, "unheard"]) == pytest.approx(1)
+    assert language_model.score_texts(docs.limit(0), F.col("held"), order).count() == 0
