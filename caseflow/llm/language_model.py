@@ -39,8 +39,8 @@ KEPT_BACK = 0.1
 ADDED = 0.1
 """Added to the count of every word, known or not."""
 
-SPARE_BITS = 20
-"""Bits of a key beyond those that number all bytes of text; fewer than one n-gram in a million shares its key."""
+SPARE_BITS = 17
+"""Bits of a key beyond those that number all bytes of text; in prose, fewer than one n-gram in a million shares its key."""
 
 START, END = np.uint64(0x9AE16A3B2F90404F), np.uint64(0xC2B2AE3D27D4EB4F)
 MESSAGES = "level int, part int, block int, keys binary, answers binary"
@@ -179,14 +179,15 @@ def count_grams(asked: pa.Table) -> pa.Table:
     return message_table([(level, part, block, None, press(values)) for level, part, block, values in places])
 
 
-SCORED = "level int, part int, block int, keys binary, answers binary, totals array<long>"
+SCORED = "level int, part int, block int, needs boolean, keys binary, answers binary, totals array<long>"
 
 
 def score_block(grams: Grams, parts: int) -> pa.Table:
     """What the counts settle of a block's scores, its share of the sums of wanted histories, and the histories it needs.
 
     Level 0 has the texts, with the tokens and distinct words of training as totals, and for each order the n-grams that
-    occur once, twice and so on up to one more than DISCOUNTED. The other levels have rows with sums and rows without, which need weights.
+    occur once, twice and so on up to one more than DISCOUNTED. The other levels have rows with sums, and rows that need
+    weights, which say how often the history without its first word occurs.
     """
     order, texts = len(grams.count), len(grams.size)
     doc = np.repeat(np.arange(texts), grams.size)
@@ -214,16 +215,15 @@ def score_block(grams: Grams, parts: int) -> pa.Table:
         below = grams.count[level - 2][at]
         below_kind = np.minimum(below, CLASSES) if level > 2 else np.full(len(at), CLASSES)  # single words are not discounted
         sums = [np.bincount(which, k == c, len(known)) for k in (kind[at], below_kind) for c in range(1, CLASSES + 1)]
-        of_below = np.zeros(len(known))
-        of_below[which] = grams.history(level - 1)[at]
-        sums = np.stack([*sums, np.bincount(which, np.where(below_kind == CLASSES, below, 0), len(known)), of_below])
-        rows += [(level, k, grams.block, press_keys(known[a:b]), press(sums[:, a:b].ravel()), None) for k, a, b in ranges_of(known, grams.bits, parts)]
+        sums = np.stack([*sums, np.bincount(which, np.where(below_kind == CLASSES, below, 0), len(known))])
+        rows += [(level, k, grams.block, False, press_keys(known[a:b]), press(sums[:, a:b].ravel()), None) for k, a, b in ranges_of(known, grams.bits, parts)]
 
         lacking = np.flatnonzero(~seen & (history > 0))
-        needed, which = np.unique(keys[lacking], return_inverse=True)
+        needed, example, which = np.unique(keys[lacking], return_index=True, return_inverse=True)
+        of_below = grams.history(level - 1)[lacking[example]]
         ties.append(doc[lacking].astype(np.uint64) << np.uint64(32) | (which + needs).astype(np.uint64))
         needs += len(needed)
-        rows += [(level, k, grams.block, press_keys(needed[a:b]), None, None) for k, a, b in ranges_of(needed, grams.bits, parts)]
+        rows += [(level, k, grams.block, True, press_keys(needed[a:b]), press(of_below[a:b]), None) for k, a, b in ranges_of(needed, grams.bits, parts)]
     top = np.select([c > 0 for c in reversed(classes)], range(order, 1, -1), 1)
     state = {
         "doc_id": grams.batch.column("doc_id"), "held_out": pa.array(~grams.train_texts), "n_tokens": pa.array(grams.size),
@@ -231,11 +231,11 @@ def score_block(grams: Grams, parts: int) -> pa.Table:
         "single": pa.array(by_text((top == 1).astype(np.int64))),
         **{f"seen{level}_{c}": pa.array(by_text(((top == level) & (classes[level - 2] == c)).astype(np.int64))) for level in range(2, order + 1) for c in range(1, DISCOUNTED + 1)}}
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, pa.table(state).schema) as out:
+    with pa.ipc.new_stream(sink, pa.table(state).schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
         out.write_table(pa.table(state))
-    rows.append((0, 0, grams.block, press(np.concatenate(ties)), sink.getvalue().to_pybytes(), totals))
-    types = [pa.int32(), pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.list_(pa.int64())]
-    return pa.table([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names=["level", "part", "block", "keys", "answers", "totals"])
+    rows.append((0, 0, grams.block, False, press(np.concatenate(ties)), sink.getvalue().to_pybytes(), totals))
+    types = [pa.int32(), pa.int32(), pa.int32(), pa.bool_(), pa.binary(), pa.binary(), pa.list_(pa.int64())]
+    return pa.table([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names=["level", "part", "block", "needs", "keys", "answers", "totals"])
 
 
 def discounted_counts(found: list[int]) -> np.ndarray:
@@ -265,27 +265,23 @@ def weigh_histories(messages: pa.Table, model: Estimates) -> pa.Table:
 
     What a history has left is shared among the words never seen after it, by their probability one order below.
     """
-    rows = messages.select(["level", "part", "block", "keys", "answers"]).to_pylist()
-    level, sums = rows[0]["level"], [r for r in rows if r["answers"] is not None]
+    rows = messages.to_pylist()
+    level, sums = rows[0]["level"], [r for r in rows if not r["needs"]]
     keys, which = np.unique(np.concatenate([unpress_keys(r["keys"]) for r in sums] or [np.zeros(0, np.uint64)]), return_inverse=True)
-    sent = np.concatenate([unpress(r["answers"]).reshape(2 * CLASSES + 2, -1) for r in sums] or [np.zeros((2 * CLASSES + 2, 0))], axis=1)
-    total = np.stack([np.bincount(which, row, len(keys)) for row in sent[:-1]])
+    sent = np.concatenate([unpress(r["answers"]).reshape(2 * CLASSES + 1, -1) for r in sums] or [np.zeros((2 * CLASSES + 1, 0))], axis=1)
+    total = np.stack([np.bincount(which, row, len(keys)) for row in sent])
     left = np.append(np.arange(1, CLASSES) - model.worth[level], KEPT_BACK) @ total[:CLASSES]
     below, large, counts = total[CLASSES:-2], total[-2], total[-1]
-    if level == 2:
-        taken = (counts + ADDED * large) / model.whole
-    else:
-        history = np.ones(len(keys))
-        history[which] = sent[-1]
-        taken = (model.worth[level - 1] @ below + counts - KEPT_BACK * large) / history
-    weight = np.append(np.log10(left / (1 - taken)), 0.0)
+    taken = counts + ADDED * large if level == 2 else model.worth[level - 1] @ below + counts - KEPT_BACK * large
+    left, taken = np.append(left, 1.0), np.append(taken, 0.0)  # the last is for histories without sums
     found = []
     for r in rows:
-        if r["answers"] is None:
+        if r["needs"]:
             asked = unpress_keys(r["keys"])
             at = np.searchsorted(keys, asked)
             at[np.append(keys, np.uint64(0))[at] != asked] = len(keys)  # only if two n-grams share a key
-            found.append((level, r["part"], r["block"], None, weight[at].tobytes()))
+            whole = model.whole if level == 2 else unpress(r["answers"])
+            found.append((level, r["part"], r["block"], None, np.log10(left[at] / (1 - taken[at] / whole)).astype("<f4").tobytes()))
     return message_table(found)
 
 
@@ -293,7 +289,7 @@ def finish_block(texts: pa.Table, weights: pa.Table, model: Estimates) -> pa.Tab
     """The scores of a block's texts."""
     state = pa.ipc.open_stream(pa.py_buffer(texts["answers"][0].as_py())).read_all()
     rows = sorted(zip(weights["level"].to_pylist(), weights["part"].to_pylist(), weights["answers"].to_pylist(), strict=True))
-    weight = np.concatenate([np.frombuffer(raw, float) for *_, raw in rows] or [np.zeros(0)])
+    weight = np.concatenate([np.frombuffer(raw, "<f4") for *_, raw in rows] or [np.zeros(0)])
     ties = unpress(texts["keys"][0].as_py())
     backed_off = np.bincount((ties >> np.uint64(32)).astype(np.int64), weight[(ties & np.uint64(0xFFFFFFFF)).astype(np.int64)], len(state))
     column = {name: state[name].to_numpy() for name in state.schema.names if name not in ("doc_id", "held_out")}
