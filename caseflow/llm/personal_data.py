@@ -29,8 +29,12 @@ from pyspark.sql import types as T
 from caseflow.llm.spans import slices
 
 KINDS = ("email", "ip", "card", "phone", "login", "account")
-CUES = ("token", "password", "passport", "account", "iban", "ssn", "api_key")
-"""Words before an identifier; found in lower case, upper case and capitalised."""
+CUES = (
+    "token", "password", "passport", "account", "iban", "ssn", "social security", "routing", "api_key", "api key", "apikey", "api-key",
+    "secret_key", "secret key", "access_key", "access key", "client_secret", "passwort", "kontonummer", "steuernummer", "mot de passe",
+    "numéro de compte", "contraseña", "número de cuenta",
+)
+"""Words before an identifier, in English, German, French and Spanish; found in lower case, upper case and capitalised."""
 
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 HOST = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -58,7 +62,7 @@ def anchors() -> ahocorasick.Automaton:
     for word, kind in [("@", "email"), ("+", "phone"), ("://", "login"), *((str(d), "digit") for d in range(10))]:
         found.add_word(word, (kind, len(word)))
     for cue in CUES:
-        for form in (cue, cue.upper(), cue.capitalize()):
+        for form in {cue, cue.upper(), cue.capitalize(), cue.title(), cue.replace("api", "API")}:
             found.add_word(form, ("iban" if cue == "iban" else "account", len(form)))
     found.make_automaton()
     return found

@@ -49,6 +49,12 @@ def test_personal_data_equals_the_patterns(parts):
     ("IBAN: DE88 3704 0044 0532 0130 00", None),  # wrong check digits
     ("IBAN: DE89 3704 0044 0532 0130", None),  # too short for its country
     ("account number: 12345678", "12345678"),
+    ("API key: ab12cd34ef56", "ab12cd34ef56"),
+    ("secret_key = 9f8e7d6c5b4a", "9f8e7d6c5b4a"),
+    ("Social Security number 123-45-6789", "123-45-6789"),
+    ("routing number 021000021", "021000021"),
+    ("Kontonummer: 0532013000", "0532013000"),
+    ("the routing of parcels, and the secret key to success", None),
     ("account no. 12345678", "12345678"),
     ("Account number is 1234 5678 90", "1234 5678 90"),
     ('{"account_id": "12345678"}', "12345678"),
