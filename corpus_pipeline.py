@@ -15,23 +15,29 @@ from caseflow.llm.tables import written
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops the documents that the quality rules reject."""
+    """Drops the documents that the quality rules reject.
+
+    Null texts and those of fewer than ten words go. Repeated rows stay or go together.
+    """
     return quality.judge(docs).where("kept").select("row.*")
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps one document of each group of near duplicates."""
+    """Keeps one document of each group of near duplicates, the one with the smallest doc_id.
+
+    Of repeated rows one stays. Texts without words, null ones included, all stay.
+    """
     return near_duplicates.keep_one_of_each(docs)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replaces personal data in the texts by the name of its kind."""
+    """Replaces personal data in the texts by the name of its kind, and counts n_chars anew. Null texts stay null."""
     clean = personal_data.redact(docs)
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Places the remaining documents in training sequences."""
+    """Places the remaining documents in training sequences. A null text is an empty one: its end token alone."""
     return packing.pack_documents(docs, vocabulary("word_bpe_49k.json"))
 
 
