@@ -264,6 +264,8 @@ def weigh_histories(messages: pa.Table, model: Estimates) -> pa.Table:
     """For each block of a part, the logarithm of the weight times the count of every history that it needs.
 
     What a history has left is shared among the words never seen after it, by their probability one order below.
+    Two n-grams that share a key can make the seen words look as if they took all of that probability, or more. Such
+    a history keeps what it has left as its weight, so that every score stays finite.
     """
     rows = messages.to_pylist()
     level, sums = rows[0]["level"], [r for r in rows if not r["needs"]]
@@ -281,7 +283,8 @@ def weigh_histories(messages: pa.Table, model: Estimates) -> pa.Table:
             at = np.searchsorted(keys, asked)
             at[np.append(keys, np.uint64(0))[at] != asked] = len(keys)  # only if two n-grams share a key
             whole = model.whole if level == 2 else unpress(r["answers"])
-            found.append((level, r["part"], r["block"], None, np.log10(left[at] / (1 - taken[at] / whole)).astype("<f4").tobytes()))
+            unseen = 1 - taken[at] / np.maximum(whole, 1)
+            found.append((level, r["part"], r["block"], None, np.log10(left[at] / np.where(unseen > 0, unseen, 1)).astype("<f4").tobytes()))
     return message_table(found)
 
 

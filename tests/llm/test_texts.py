@@ -7,6 +7,7 @@ import re
 import time
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -248,3 +249,16 @@ def test_scores_equal_a_plain_katz_model(spark, monkeypatch, order):
     for history in [("<",) * (order - 1), *list(after[order])[:5]]:  # what may follow a history sums to one, but for one unknown word
         assert sum(chance((*history, w)) for w in [*vocabulary, "unheard"]) == pytest.approx(1)
     assert language_model.score_texts(docs.limit(0), F.col("held"), order).count() == 0
+
+
+def test_histories_that_share_a_key_have_finite_weights():
+    model = language_model.Estimates([100, 10, *[6, 5, 4, 3, 2, 1] * 2])
+    keys, sums = np.array([7, 8, 9], np.uint64), np.zeros((2 * language_model.CLASSES + 1, 3), np.uint64)
+    sums[0] = 1  # each history has one word seen once after it,
+    sums[language_model.CLASSES + 1] = 1  # which occurs twice after the shorter history
+    rows = [{"level": 3, "part": 0, "block": 0, "needs": needs, "keys": language_model.press_keys(keys), "answers": language_model.press(values)}
+            for needs, values in ((False, sums.ravel()), (True, np.array([0, 1, 50], np.uint64)))]  # the first two can't be so seldom
+    weights = np.frombuffer(language_model.weigh_histories(pa.Table.from_pylist(rows), model)["answers"][0].as_py(), "<f4")
+    left, taken = 1 - model.worth[3][0], model.worth[2][1]
+    assert taken > 1
+    assert weights == pytest.approx(np.log10([left, left, left / (1 - taken / 50)]))
