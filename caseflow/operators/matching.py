@@ -50,10 +50,11 @@ def fuzzy_person_match(registry_clean: DataFrame, vendor_clean: DataFrame,
         return complete.withColumn("id", F.xxhash64(*key))
 
     reg, ven = distinct_keys(registry_clean), distinct_keys(vendor_clean)
-    pairs = _variant_hashes(reg, "reg_id").join(_variant_hashes(ven, "vendor_id"), "h").select(
+    # A key has dozens of variants, which size estimates leave out: without the hint they may be broadcast.
+    pairs = _variant_hashes(reg, "reg_id").join(_variant_hashes(ven, "vendor_id").hint("merge"), "h").select(
         "reg_id", "vendor_id").distinct()
-    named = pairs.join(reg.toDF("reg_first_name", "reg_last_name", "dob", "reg_id"), "reg_id").join(
-        ven.toDF("vendor_first_name", "vendor_last_name", "vendor_dob", "vendor_id"), "vendor_id")
+    named = pairs.join(reg.toDF("reg_first_name", "reg_last_name", "dob", "reg_id").hint("merge"), "reg_id").join(
+        ven.toDF("vendor_first_name", "vendor_last_name", "vendor_dob", "vendor_id").hint("merge"), "vendor_id")
     scored = named.withColumns({
         f"{part}_distance": F.levenshtein(strip_ws(F.col(f"reg_{part}_name")), strip_ws(F.col(f"vendor_{part}_name")))
         for part in ("first", "last")})

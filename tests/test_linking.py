@@ -1,8 +1,11 @@
 """Linking labs to incidents when one incident has very many reports."""
 
+from datetime import date
+
 from pyspark.sql import functions as F
 
 from caseflow.operators import linking
+from caseflow.operators.matching import fuzzy_person_match
 from caseflow.plans.pipeline import CaseReport
 from caseflow.sources.tables import Feeds
 
@@ -29,3 +32,12 @@ def test_a_hot_incident_keeps_all_links_and_the_registry_is_read_once(spark, sma
     finally:
         for name in settings:
             spark.conf.unset(name)
+
+
+def test_name_variants_are_never_broadcast(spark, tmp_path):
+    for name in ("ANN", "ANNE"):  # files, since their size is what estimates start from
+        rows = spark.createDataFrame([(name, "LEE", date(2000, 1, 1))], "first_name string, last_name string, dob date")
+        rows.write.parquet(str(tmp_path / name))
+    found = fuzzy_person_match(*(spark.read.parquet(str(tmp_path / name)) for name in ("ANN", "ANNE")))
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert [r.vendor_first_name for r in found.collect()] == ["ANNE"]
