@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -15,16 +17,16 @@ BUCKETS = 64
 """Parts of the current registry; a batch rewrites only those that its incidents fall in."""
 
 
-def merge_newest(rows: DataFrame) -> DataFrame:
+def merge_newest(rows: DataFrame, placed_by: Sequence[str] = ()) -> DataFrame:
     """Per incident, the distinct rows of its newest version (base rows have a null time).
 
     A row older than the version held for its incident never replaces it,
     so the merge is the same whatever order the rows arrive in, and merging
-    the same rows twice changes nothing.
+    the same rows twice changes nothing. Rows that are shuffled by columns
+    ``placed_by``, which follow from the incident, are not shuffled again and keep them.
     """
-    newest = rows.groupBy(F.col("IncidentID").alias("__id")).agg(F.max("extracted_at").alias("__newest"))
-    same = F.col("IncidentID").eqNullSafe(F.col("__id")) & F.col("extracted_at").eqNullSafe(F.col("__newest"))
-    return rows.join(newest, same).select(*VERSION_COLUMNS).distinct()
+    newest = F.max("extracted_at").over(Window.partitionBy(*placed_by, "IncidentID"))
+    return rows.withColumn("__newest", newest).where(F.col("extracted_at").eqNullSafe(F.col("__newest"))).select(*VERSION_COLUMNS, *placed_by).distinct()
 
 
 def merge_batch(batch: DataFrame, batch_id: int, table: str, incidents: DataFrame, buckets: int = BUCKETS) -> None:
@@ -42,8 +44,8 @@ def merge_batch(batch: DataFrame, batch_id: int, table: str, incidents: DataFram
         current = _read(spark, [held[b] for b in touched if b in held], incidents)
     else:
         current = base_versions(incidents)
-    merged = merge_newest(current.select(*VERSION_COLUMNS).unionByName(rows))
-    tables.write_buckets(merged, table, batch_id, "IncidentID", buckets)
+    placed = tables.in_buckets(current.select(*VERSION_COLUMNS).unionByName(rows), "IncidentID", buckets)
+    tables.write_placed(merge_newest(placed.repartition("bucket"), ["bucket"]), table, batch_id)
 
 
 def start_registry_upsert(spark: SparkSession, incidents: DataFrame, source: str, schema: StructType,

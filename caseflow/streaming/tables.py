@@ -49,8 +49,17 @@ def newest_buckets(spark: SparkSession, table: str, before: int | None = None) -
 
 def write_buckets(df: DataFrame, table: str, batch_id: int, key: str, buckets: int) -> None:
     """Write rows as version ``batch_id``, one folder for each bucket that has any."""
-    placed = df.withColumn("bucket", bucket_of(key, buckets)).hint("rebalance", "bucket")
-    placed.write.mode("overwrite").partitionBy("bucket").parquet(version_path(table, batch_id))
+    write_placed(in_buckets(df, key, buckets).hint("rebalance", "bucket"), table, batch_id)
+
+
+def in_buckets(df: DataFrame, key: str, buckets: int) -> DataFrame:
+    """The rows with their bucket's number in a column ``bucket``."""
+    return df.withColumn("bucket", bucket_of(key, buckets))
+
+
+def write_placed(df: DataFrame, table: str, batch_id: int) -> None:
+    """Write rows that have a column ``bucket`` as version ``batch_id``, as they are spread over the tasks."""
+    df.write.mode("overwrite").partitionBy("bucket").parquet(version_path(table, batch_id))
 
 
 def drop_superseded(spark: SparkSession, table: str, before: int, own: set[int]) -> None:

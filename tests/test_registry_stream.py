@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from caseflow.operators.versions import INCIDENT_COLUMNS, VERSION_COLUMNS
-from caseflow.streaming import registry, tables
+from caseflow.sources import staging
+from caseflow.streaming import labs, registry, tables
 
 
 def incidents_of(spark, ids, status="Suspected"):
@@ -56,3 +57,25 @@ def test_a_run_removes_the_buckets_it_replaced(spark, tmp_path):
     registry.start_registry_upsert(spark, base, source, schema, table, str(tmp_path / "progress"), 1, buckets=1).awaitTermination()
     assert len(list((tmp_path / "registry").glob("v=*/bucket=0"))) == 3
     assert statuses(spark, table, base) == {i: "Status 5" if i == 3 else "Suspected" for i in range(10)}
+
+
+def test_rows_in_buckets_are_merged_without_another_shuffle(spark):
+    rows = extract(spark, range(50), "Suspected", 2).unionByName(extract(spark, range(20), "Confirmed", 3))
+    placed = tables.in_buckets(rows, "IncidentID", 4).repartition("bucket")
+    merged = registry.merge_newest(placed, ["bucket"])
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert sorted((r.IncidentID, r.RStatus) for r in merged.collect()) == [(i, "Confirmed" if i < 20 else "Suspected") for i in range(50)]
+
+
+def test_each_part_of_the_counts_state_has_its_own_task(spark, small_dir, tmp_path, monkeypatch):
+    plans, write = [], staging.write_version
+
+    def noted(df, table, version):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df, table, version)
+
+    monkeypatch.setattr(staging, "write_version", noted)
+    reports = spark.read.parquet(f"{small_dir}/lab_reports.parquet")
+    reports.write.parquet(str(tmp_path / "in"))
+    labs.start_lab_status_counts(spark, str(tmp_path / "in"), reports.schema, str(tmp_path / "out"), str(tmp_path / "progress")).awaitTermination()
+    assert plans and not any("Coalesce" in plan for plan in plans)
