@@ -27,7 +27,8 @@ def start_lab_status_counts(spark: SparkSession, source: str, schema: StructType
     counts = labs.groupBy("elr_result_date", "lab_status").agg(F.count(F.lit(1)).alias("n"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        staging.write_version(batch.coalesce(1), out_table, batch_id)
+        # not coalesced: one task would then hold the state of every partition
+        staging.write_version(batch.repartition(1), out_table, batch_id)
 
     writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
