@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from caseflow.functions import strip_ws
 from caseflow.operators.linking import PERSON_KEY, SOURCE_REGISTRY
+from caseflow.session import new_work_dir
 
 
 def deletion_variants(name: Column) -> Column:
@@ -124,7 +125,11 @@ def person_clusters(spark: SparkSession, combined: DataFrame, registry_clean: Da
     to its smallest member, never as all pairs, before the components run.
     """
     node = F.concat(F.col("source"), F.lit(":"), F.col("record_id"))
+    # Several steps read these rows; written once, the records aren't cleaned and combined again for each.
     rows = combined.select(node.alias("node"), "source", "record_id", *key)
+    path = new_work_dir(spark, "cluster_records")
+    rows.write.parquet(path)
+    rows = spark.read.schema(rows.schema).parquet(path)
     nodes = rows.select("node", "source", "record_id").distinct()
     keyed = rows.select("node", *key).distinct()
     hubs = keyed.groupBy(*key).agg(F.min("node").alias("hub"))
