@@ -18,6 +18,9 @@ ENTRY_KEY = (*PERSON_KEY, "undated")
 """A person as the report counts them, and whether their birth date was missing: vendor tests tell the two apart."""
 
 COUNTS = ("negative_per_day", "positive_per_day", "unknown_per_day")
+HELD_COLUMNS = (*cleaning.REQUIRED_REGISTRY, "Zip")
+"""What has to be kept of a raw registry row to count it again later, and by jurisdiction or ZIP code."""
+
 LINK_COLUMNS = ("incident_id", "elr_lab_collect", "elr_result_date", "lab_status")
 LINKS = "incident_id bigint, elr_lab_collect date, elr_result_date date, lab_status string"
 
@@ -28,14 +31,20 @@ def _keyed(rows: DataFrame, cfg: RuleConfig) -> DataFrame:
     return known.withColumn("dob", F.coalesce("dob", F.lit(cfg.default_dob).cast("date")))
 
 
+def _cleaned(incidents: DataFrame, cfg: RuleConfig) -> DataFrame:
+    """Raw registry rows, cleaned; columns that were not kept are null."""
+    lacking = [raw for _, raw in cleaning.REGISTRY_COLUMNS if raw and raw not in incidents.columns]
+    return cleaning.clean_registry(incidents.withColumns({c: F.lit(None).cast("string") for c in lacking}), cfg)
+
+
 def lab_links(labs_clean: DataFrame) -> DataFrame:
-    """The distinct facts that cleaned lab reports add to their incident."""
-    return labs_clean.where(F.col("incident_id").isNotNull()).select(*LINK_COLUMNS).distinct()
+    """The facts that cleaned lab reports add to their incident; they may repeat."""
+    return labs_clean.where(F.col("incident_id").isNotNull()).select(*LINK_COLUMNS)
 
 
 def registry_people(incidents: DataFrame, cfg: RuleConfig = DEFAULT) -> DataFrame:
     """The people that raw registry rows speak of."""
-    return _keyed(cleaning.clean_registry(incidents, cfg), cfg).select(*PERSON_KEY).distinct()
+    return _keyed(_cleaned(incidents, cfg), cfg).select(*PERSON_KEY).distinct()
 
 
 def registry_entries(incidents: DataFrame, links: DataFrame, cfg: RuleConfig = DEFAULT) -> DataFrame:
@@ -44,7 +53,7 @@ def registry_entries(incidents: DataFrame, links: DataFrame, cfg: RuleConfig = D
     ``choice`` orders the person's records as person resolution does; it is null for incidents that never count.
     They are entries all the same, since a person in the registry takes no vendor tests.
     """
-    registry = cleaning.clean_registry(incidents, cfg)
+    registry = _cleaned(incidents, cfg)
     labs = links.select(*[F.col(c) if c in LINK_COLUMNS else F.lit(None).cast("string").alias(c) for c in cleaning.LAB_COLUMNS])
     linked = linking.derive_case_status(linking.link_labs(registry, labs, cfg), cfg)
     counted = _keyed(linked, cfg).select(*ENTRY_KEY, "incident_id", "case_status", "lab_collection_date", "lab_result_date")

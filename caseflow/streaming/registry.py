@@ -26,7 +26,7 @@ def merge_newest(rows: DataFrame, placed_by: Sequence[str] = ()) -> DataFrame:
     ``placed_by``, which follow from the incident, are not shuffled again and keep them.
     """
     newest = F.max("extracted_at").over(Window.partitionBy(*placed_by, "IncidentID"))
-    return rows.withColumn("__newest", newest).where(F.col("extracted_at").eqNullSafe(F.col("__newest"))).select(*VERSION_COLUMNS, *placed_by).distinct()
+    return rows.withColumn("__newest", newest).where(F.col("extracted_at").eqNullSafe(F.col("__newest"))).drop("__newest").distinct()
 
 
 def merge_batch(batch: DataFrame, batch_id: int, table: str, incidents: DataFrame, buckets: int = BUCKETS) -> None:

@@ -1,6 +1,6 @@
 """Keeping the daily report current while registry and lab rows arrive.
 
-``LiveReport`` keeps four tables in a folder: the current registry and the lab
+``LiveReport`` keeps four tables in a folder: what counts of the current registry and the lab
 facts in buckets by incident, the entries of each person in buckets by person,
 and the daily totals. A batch reads and rewrites only the buckets it touches,
 recounts only the people whose entries changed, and corrects the totals by the
@@ -22,13 +22,13 @@ from pyspark.sql.types import StructType
 from caseflow.functions import null_safe_on
 from caseflow.operators import cleaning, ledger
 from caseflow.operators.linking import PERSON_KEY
-from caseflow.operators.versions import VERSION_COLUMNS, base_versions
 from caseflow.sources import publish, staging
 from caseflow.streaming import tables
 from caseflow.streaming.registry import merge_newest
 
 REPORT = "cases_by_date"
 PERSON = "person"
+HELD = (*ledger.HELD_COLUMNS, "extracted_at")
 
 
 class LiveReport:
@@ -39,7 +39,7 @@ class LiveReport:
 
     def __init__(self, spark: SparkSession, folder: str, registry_schema: StructType, buckets: int = 64):
         self.spark, self.folder, self.buckets = spark, folder.rstrip("/"), buckets
-        self._registry = base_versions(spark.createDataFrame([], registry_schema)).select(*VERSION_COLUMNS).schema
+        self._registry = _base_rows(spark.createDataFrame([], registry_schema)).select(*HELD).schema
         self._lock = threading.Lock()
 
     def table(self, name: str) -> str:
@@ -58,6 +58,12 @@ class LiveReport:
         tables.write_buckets(rows, self.table(name), version, key, self.buckets)
         return self.spark.read.schema(rows.schema).parquet(staging.version_path(self.table(name), version)).select(*rows.columns)
 
+    def _store_merged(self, rows: DataFrame, name: str, version: int, key: str, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Stores what ``merge`` makes of the rows of each key, with a single shuffle for both."""
+        merged = merge(tables.place(rows, key, self.buckets)).drop("part")
+        tables.write_placed(merged, self.table(name), version)
+        return self.spark.read.schema(rows.schema).parquet(staging.version_path(self.table(name), version)).select(*rows.columns)
+
     def _touched(self, rows: DataFrame, key: str) -> list[int]:
         """The numbers of the buckets that rows fall in: at most ``buckets`` of them."""
         return [r.bucket for r in rows.select(tables.bucket_of(key, self.buckets).alias("bucket")).distinct().collect()]
@@ -68,8 +74,8 @@ class LiveReport:
         """Begins with a base extract (which may be empty), lab reports and staged vendor tests; does nothing if begun before."""
         if staging.latest_version(self.spark, self.table("totals")):
             return
-        registry = self._store(base_versions(incidents).select(*VERSION_COLUMNS), "registry", 0, "IncidentID")
-        links = self._store(ledger.lab_links(labs_clean), "links", 0, "incident_id")
+        registry = self._store_merged(_base_rows(incidents).select(*HELD), "registry", 0, "IncidentID", DataFrame.distinct)
+        links = self._store_merged(ledger.lab_links(labs_clean), "links", 0, "incident_id", DataFrame.distinct)
         entries = ledger.registry_entries(registry, links)
         if vendor_clean is not None:
             entries = entries.unionByName(ledger.vendor_entries(vendor_clean))
@@ -85,16 +91,17 @@ class LiveReport:
         with self._lock:
             spark = self.spark
             version = staging.next_version(spark, self.table("totals"))
-            new_rows = spark.createDataFrame([], self._registry) if incidents is None else incidents.select(*VERSION_COLUMNS)
+            new_rows = spark.createDataFrame([], self._registry) if incidents is None else incidents.select(*HELD)
             new_links = spark.createDataFrame([], ledger.LINKS) if labs_clean is None else ledger.lab_links(labs_clean)
             ids = self._written(new_rows.select("IncidentID").union(new_links.select("incident_id")).distinct(), "incidents", version)
             touched = self._touched(ids, "IncidentID")
 
             # Both tables get this version even where nothing is new, which clears what a stopped batch has left there.
             held_rows = self._held("registry", self._registry, version, touched)
-            merged = self._store(merge_newest(held_rows.unionByName(new_rows)) if incidents is not None else new_rows, "registry", version, "IncidentID")
+            merged = self._store_merged(held_rows.unionByName(new_rows) if incidents is not None else new_rows, "registry", version, "IncidentID",
+                                        lambda placed: merge_newest(placed, tables.PLACED_BY))
             held_links = self._held("links", ledger.LINKS, version, touched)
-            linked = self._store(held_links.unionByName(new_links).distinct() if labs_clean is not None else new_links, "links", version, "incident_id")
+            linked = self._store_merged(held_links.unionByName(new_links) if labs_clean is not None else new_links, "links", version, "incident_id", DataFrame.distinct)
             rows, links = merged if incidents is not None else held_rows, linked if labs_clean is not None else held_links
 
             own_ids = ids.select(F.col("IncidentID").alias("incident_id"))
@@ -123,6 +130,11 @@ class LiveReport:
         publish.publish_current(self.spark, self.report(), self.folder, REPORT)
 
 
+def _base_rows(incidents: DataFrame) -> DataFrame:
+    """Rows of the base extract, which are older than any re-extract."""
+    return incidents.withColumn("extracted_at", F.lit(None).cast("timestamp_ntz"))
+
+
 def _person() -> Column:
     return F.xxhash64(*PERSON_KEY)
 
@@ -151,7 +163,7 @@ def start_daily_report(spark: SparkSession, live: LiveReport, registry_source: s
     """
     incidents = _read(spark, registry_source, registry_schema, max_files_per_trigger)
     labs = _read(spark, labs_source, labs_schema, max_files_per_trigger)
-    return [_start(incidents, live, lambda batch: live.apply(incidents=base_versions(batch)), f"{checkpoint_dir}/registry", available_now),
+    return [_start(incidents, live, lambda batch: live.apply(incidents=_base_rows(batch)), f"{checkpoint_dir}/registry", available_now),
             _start(labs, live, lambda batch: live.apply(labs_clean=cleaning.clean_labs(batch)), f"{checkpoint_dir}/labs", available_now)]
 
 

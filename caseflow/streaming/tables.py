@@ -19,6 +19,9 @@ from caseflow.sources.staging import version_path
 _BUCKET = "bucket="
 """A version in buckets holds only the buckets that its batch changed."""
 
+PLACED_BY = ("bucket", "part")
+"""The columns that ``place`` adds and shuffles by."""
+
 
 def bucket_of(key: str, buckets: int):
     """The bucket of a row, by a hash of its key."""
@@ -57,6 +60,16 @@ def in_buckets(df: DataFrame, key: str, buckets: int) -> DataFrame:
     return df.withColumn("bucket", bucket_of(key, buckets))
 
 
+def place(df: DataFrame, key: str, buckets: int) -> DataFrame:
+    """The rows of ``in_buckets``, shuffled once so that equal keys meet and each task writes to few buckets.
+
+    A large bucket is dealt over several tasks, by a column ``part`` that follows from the key.
+    """
+    parts = -(-int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) // buckets)
+    part = F.pmod(F.xxhash64(F.lit("part"), F.col(key)), F.lit(parts)).cast("int")
+    return in_buckets(df, key, buckets).withColumn("part", part).repartition(*PLACED_BY)
+
+
 def write_placed(df: DataFrame, table: str, batch_id: int) -> None:
     """Write rows that have a column ``bucket`` as version ``batch_id``, as they are spread over the tasks."""
     df.write.mode("overwrite").partitionBy("bucket").parquet(version_path(table, batch_id))

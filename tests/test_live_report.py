@@ -1,5 +1,6 @@
 """The report kept current batch by batch equals the one computed at once."""
 
+import re
 from dataclasses import replace
 from datetime import datetime
 
@@ -58,3 +59,17 @@ def test_a_correction_touches_few_buckets_and_can_be_stopped(spark, feeds, tmp_p
     row = changed.first()
     registry = feeds.registry.where(F.col("IncidentID") != row.IncidentID).unionByName(changed.drop("extracted_at"))
     assert same(live.report(), CaseReport(replace(feeds, registry=registry)).cases_by_date)
+
+
+def test_a_batch_shuffles_the_registry_once_and_keeps_only_what_counts(spark, feeds, tmp_path, monkeypatch):
+    live, plans, write = started(spark, feeds, str(tmp_path)), {}, tables.write_placed
+
+    def noted(df, table, version):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        plans[table] = len(re.findall(r"Exchange (hash|Rebalance)", plan)), df.columns
+        return write(df, table, version)
+
+    monkeypatch.setattr(tables, "write_placed", noted)
+    live.apply(incidents=feeds.deltas.limit(20))
+    shuffles, columns = plans[live.table("registry")]
+    assert shuffles == 1 and "Address" not in columns
