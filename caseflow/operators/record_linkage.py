@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -55,14 +55,29 @@ def agreement() -> list[Column]:
     return [level.alias(name) for level, name in zip(levels, FIELDS, strict=True)]
 
 
-def _blocks(side: str) -> Column:
-    """Hashes of which candidates share one: each stands for fields that some errors leave alone."""
+def _blocks(side: str) -> list[tuple[Column, ...]]:
+    """Fields that some errors leave alone; candidates share one of these groups."""
     first, last, dob, zip_code = (F.col(f"{side}_{c}") for c in ("first_name", "last_name", "dob", "zip"))
-    blocks = [(dob, F.least(first, last), F.greatest(first, last)), (dob, F.substring(last, 1, 3)), (dob, _letters(first)),
-              (first, last, F.year(dob)), (first, last, zip_code)]
-    hashed = [F.when(block[-1].isNotNull(), F.xxhash64(F.lit(k), *block))
-              for k, block in enumerate(blocks)]
-    return F.explode(F.array_compact(F.array(*hashed)))
+    return [(dob, F.least(first, last), F.greatest(first, last)), (dob, F.substring(last, 1, 3)),
+            (first, last, F.year(dob)), (first, last, zip_code), (dob, _letters(first))]
+
+
+def _in_blocks(people: DataFrame, side: str) -> DataFrame:
+    """Each person once for every block, with its place in ``_blocks`` and a hash of its fields."""
+    hashed = [F.when(block[-1].isNotNull(), F.xxhash64(*block)) for block in _blocks(side)]
+    return people.select("*", F.posexplode(F.array(*hashed)).alias("place", "block")).where(F.col("block").isNotNull())
+
+
+def compared_pairs(a: DataFrame, b: DataFrame) -> DataFrame:
+    """The levels of all pairs that share a block, each pair once.
+
+    Pairs can be many times the people, so they are compared where they meet and never shuffled: a pair that shares
+    several blocks counts in the first of them.
+    """
+    shared = [reduce(and_, (x == y for x, y in zip(one, other, strict=True))) for one, other in zip(_blocks("a"), _blocks("b"), strict=True)]
+    met_before = reduce(or_, ((F.col("place") > k) & same for k, same in enumerate(shared[:-1])))
+    pairs = _in_blocks(a, "a").join(_in_blocks(b, "b"), ["place", "block"]).where(~F.coalesce(met_before, F.lit(False)))
+    return pairs.select("a_id", "b_id", *agreement())
 
 
 @dataclass
@@ -114,15 +129,16 @@ def probabilistic_person_match(spark: SparkSession, known: DataFrame, records: D
     neither reaches much over 0.5. People who agree in all fields count as one, the one with the smallest id.
     """
     a, b = _profiles(known, "a"), _profiles(records, "b")
-    candidates = a.select("a_id", _blocks("a").alias("block")).join(b.select("b_id", _blocks("b").alias("block")), "block").select("a_id", "b_id").distinct()
-    compared = candidates.join(a, "a_id").join(b, "b_id").select("a_id", "b_id", *agreement())
+    compared = compared_pairs(a, b)
     people = a.count()
     drawn = a.withColumn("slot", F.pmod(F.xxhash64("a_id"), F.lit(max(people, 1)))).join(
         b.withColumn("slot", F.pmod(F.xxhash64("b_id", F.lit(1)), F.lit(max(people, 1)))), "slot")
     model = fit_model(_pattern_counts(compared), _pattern_counts(drawn.select(*agreement())), people)
     weights = [(*map(int, levels), model.odds(levels)) for levels in np.ndindex(*LEVELS.values())]
-    scored = compared.join(spark.createDataFrame(weights, ", ".join(f"{f} int" for f in FIELDS) + ", odds double"), list(FIELDS))
-    best = scored.groupBy("b_id").agg(F.max(F.struct("odds", (-F.col("a_id")).alias("first"))).alias("best"), F.sum("odds").alias("all"))
+    odds = spark.createDataFrame(weights, ", ".join(f"{f} int" for f in FIELDS) + ", odds double")
+    # Candidates that fit a record equally well are summed up first, within the task where they met.
+    fits = compared.join(F.broadcast(odds), list(FIELDS)).groupBy("b_id", "odds").agg(F.min("a_id").alias("first"), F.count("*").alias("n"))
+    best = fits.groupBy("b_id").agg(F.max(F.struct("odds", (-F.col("first")).alias("first"))).alias("best"), F.sum(F.col("odds") * F.col("n")).alias("all"))
     likeliest = best.select("b_id", (-F.col("best.first")).alias("matched_id"), (F.col("best.odds") / (1 + F.col("all"))).alias("match_probability"))
     named = b.join(likeliest.where(F.col("match_probability") >= 0.5), "b_id")
     own = _compared_fields(records)

@@ -3,7 +3,7 @@
 import random
 from datetime import date, timedelta
 
-from caseflow.operators.record_linkage import probabilistic_person_match
+from caseflow.operators.record_linkage import compared_pairs, probabilistic_person_match
 
 SCHEMA = "id long, first_name string, last_name string, dob date, sex string, zip string"
 
@@ -36,3 +36,16 @@ def test_two_equally_likely_people_reach_no_certainty(spark):
     record = [(7, "ANNA", "MADEUP", date(1990, 5, 5), "F", None), *others[:100]]
     got = {r.record_id: r.match_probability for r in probabilistic_person_match(spark, spark.createDataFrame(twins + others, SCHEMA), spark.createDataFrame(record, SCHEMA)).collect()}
     assert len(got) >= 100 and got.get(7, 0.5) < 0.51
+
+
+def test_pairs_are_compared_once_where_they_meet(spark):
+    rows = [(i, ("ANNA", "NANA", "BERTA")[i % 3], ("MADEUP", "MADE")[i % 2], date(1990, 5, 5 + i % 2), "F", ("94001", None)[i % 5 == 0]) for i in range(60)]
+    a, b = (spark.createDataFrame(rows, SCHEMA).toDF(*(f"{side}_{c}" for c in ("id", "first_name", "last_name", "dob", "sex", "zip"))) for side in "ab")
+    pairs = compared_pairs(a.hint("merge"), b)
+    assert pairs._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2  # one for each list, none for the pairs
+    got = [(r.a_id, r.b_id) for r in pairs.collect()]
+
+    def blocks(_, first, last, dob, sex, zip_code):
+        return {(0, dob, *sorted((first, last))), (1, dob, last[:3]), (2, first, last, dob.year), (3, first, last, zip_code or object()), (4, dob, *sorted(first))}
+
+    assert sorted(got) == [(x[0], y[0]) for x in rows for y in rows if blocks(*x) & blocks(*y)]
