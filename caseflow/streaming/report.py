@@ -14,21 +14,17 @@ from __future__ import annotations
 import threading
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from caseflow.functions import null_safe_on
 from caseflow.operators import cleaning, ledger
-from caseflow.operators.linking import PERSON_KEY
 from caseflow.sources import publish, staging
 from caseflow.streaming import tables
 from caseflow.streaming.registry import merge_newest
 
 REPORT = "cases_by_date"
-PERSON = "person"
-HELD = (*ledger.HELD_COLUMNS, "extracted_at")
 
 
 class LiveReport:
@@ -39,7 +35,7 @@ class LiveReport:
 
     def __init__(self, spark: SparkSession, folder: str, registry_schema: StructType, buckets: int = 64):
         self.spark, self.folder, self.buckets = spark, folder.rstrip("/"), buckets
-        self._registry = _base_rows(spark.createDataFrame([], registry_schema)).select(*HELD).schema
+        self._registry = ledger.held_rows(_base_rows(spark.createDataFrame([], registry_schema))).schema
         self._lock = threading.Lock()
 
     def table(self, name: str) -> str:
@@ -53,11 +49,6 @@ class LiveReport:
         paths = [newest[b] for b in touched if b in newest]
         return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
-    def _store(self, rows: DataFrame, name: str, version: int, key: str) -> DataFrame:
-        """Writes rows as buckets of this version and reads them back."""
-        tables.write_buckets(rows, self.table(name), version, key, self.buckets)
-        return self.spark.read.schema(rows.schema).parquet(staging.version_path(self.table(name), version)).select(*rows.columns)
-
     def _store_merged(self, rows: DataFrame, name: str, version: int, key: str, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Stores what ``merge`` makes of the rows of each key, with a single shuffle for both."""
         merged = merge(tables.place(rows, key, self.buckets)).drop("part")
@@ -74,13 +65,13 @@ class LiveReport:
         """Begins with a base extract (which may be empty), lab reports and staged vendor tests; does nothing if begun before."""
         if staging.latest_version(self.spark, self.table("totals")):
             return
-        registry = self._store_merged(_base_rows(incidents).select(*HELD), "registry", 0, "IncidentID", DataFrame.distinct)
-        links = self._store_merged(ledger.lab_links(labs_clean), "links", 0, "incident_id", DataFrame.distinct)
+        registry = self._store_merged(ledger.held_rows(_base_rows(incidents)), "registry", 0, "IncidentID", DataFrame.distinct)
+        links = self._store_merged(ledger.lab_links(labs_clean), "links", 0, "incident_id", _merged_links)
         entries = ledger.registry_entries(registry, links)
         if vendor_clean is not None:
             entries = entries.unionByName(ledger.vendor_entries(vendor_clean))
-        held = self._store(entries.withColumn(PERSON, _person()), "entries", 0, PERSON)
-        staging.write_version(ledger.daily_totals(held), self.table("totals"), 0)
+        merged = self._store_merged(entries, "entries", 0, ledger.PERSON, _merged_entries)
+        staging.write_version(ledger.changed_totals(merged), self.table("totals"), 0)
 
     def apply(self, incidents: DataFrame | None = None, labs_clean: DataFrame | None = None) -> None:
         """Takes in registry rows and lab reports, in any order.
@@ -91,7 +82,7 @@ class LiveReport:
         with self._lock:
             spark = self.spark
             version = staging.next_version(spark, self.table("totals"))
-            new_rows = spark.createDataFrame([], self._registry) if incidents is None else incidents.select(*HELD)
+            new_rows = spark.createDataFrame([], self._registry) if incidents is None else ledger.held_rows(incidents)
             new_links = spark.createDataFrame([], ledger.LINKS) if labs_clean is None else ledger.lab_links(labs_clean)
             ids = self._written(new_rows.select("IncidentID").union(new_links.select("incident_id")).distinct(), "incidents", version)
             touched = self._touched(ids, "IncidentID")
@@ -101,19 +92,18 @@ class LiveReport:
             merged = self._store_merged(held_rows.unionByName(new_rows) if incidents is not None else new_rows, "registry", version, "IncidentID",
                                         lambda placed: merge_newest(placed, tables.PLACED_BY))
             held_links = self._held("links", ledger.LINKS, version, touched)
-            linked = self._store_merged(held_links.unionByName(new_links) if labs_clean is not None else new_links, "links", version, "incident_id", DataFrame.distinct)
+            linked = self._store_merged(held_links.unionByName(new_links) if labs_clean is not None else new_links, "links", version, "incident_id", _merged_links)
             rows, links = merged if incidents is not None else held_rows, linked if labs_clean is not None else held_links
 
-            own_ids = ids.select(F.col("IncidentID").alias("incident_id"))
-            own_rows = rows.join(ids, "IncidentID", "left_semi")
-            entries = ledger.registry_entries(own_rows, links.join(own_ids, "incident_id", "left_semi")).withColumn(PERSON, _person())
-            people = self._written(ledger.registry_people(held_rows.join(ids, "IncidentID", "left_semi").unionByName(own_rows)), "people", version)
-
-            held = self._held("entries", entries.schema, version, self._touched(people.select(_person().alias(PERSON)), PERSON))
-            kept = held.join(own_ids, "incident_id", "left_anti").select(*entries.columns)
-            current = self._store(kept.unionByName(entries), "entries", version, PERSON)
-            before, after = (ledger.daily_totals(e.join(people, null_safe_on(e, people, PERSON_KEY), "left_semi")) for e in (held, current))
-            self._written(ledger.revised_totals(self.totals(), before, after), "totals", version)
+            entries = ledger.registry_entries(rows.join(ids, "IncidentID", "left_semi"),
+                                              links.join(ids.select(F.col("IncidentID").alias("incident_id")), "incident_id", "left_semi"))
+            if incidents is not None:
+                entries = entries.unionByName(ledger.withdrawn_entries(held_rows.join(ids, "IncidentID", "left_semi")))
+            new = self._written(entries, "changes", version)
+            held = ledger.held_entries(self._held("entries", new.schema, version, self._touched(new, ledger.PERSON)))
+            merged = self._store_merged(held.unionByName(new), "entries", version, ledger.PERSON, _merged_entries)
+            recounted = merged.join(new.select(ledger.PERSON).distinct(), ledger.PERSON, "left_semi")
+            self._written(ledger.revised_totals(self.totals(), ledger.changed_totals(recounted)), "totals", version)
 
     def _written(self, rows: DataFrame, name: str, version: int) -> DataFrame:
         return self.spark.read.schema(rows.schema).parquet(staging.write_version(rows, self.table(name), version))
@@ -135,8 +125,12 @@ def _base_rows(incidents: DataFrame) -> DataFrame:
     return incidents.withColumn("extracted_at", F.lit(None).cast("timestamp_ntz"))
 
 
-def _person() -> Column:
-    return F.xxhash64(*PERSON_KEY)
+def _merged_links(placed: DataFrame) -> DataFrame:
+    return ledger.merged_links(placed, tables.PLACED_BY)
+
+
+def _merged_entries(placed: DataFrame) -> DataFrame:
+    return ledger.merged_entries(placed, tables.PLACED_BY)
 
 
 def _start(rows: DataFrame, live: LiveReport, apply: Callable[[DataFrame], None], checkpoint: str, available_now: bool) -> StreamingQuery:

@@ -73,3 +73,17 @@ def test_a_batch_shuffles_the_registry_once_and_keeps_only_what_counts(spark, fe
     live.apply(incidents=feeds.deltas.limit(20))
     shuffles, columns = plans[live.table("registry")]
     assert shuffles == 1 and "Address" not in columns
+
+
+def test_a_batch_shuffles_entries_once_and_keeps_one_lab_fact_a_status(spark, feeds, tmp_path, monkeypatch):
+    live, plans, write = started(spark, feeds, str(tmp_path)), {}, tables.write_placed
+
+    def noted(df, table, version):
+        plans[table] = len(re.findall(r"Exchange (hash|Rebalance)", df._jdf.queryExecution().executedPlan().toString()))
+        return write(df, table, version)
+
+    monkeypatch.setattr(tables, "write_placed", noted)
+    live.apply(incidents=feeds.deltas.limit(20))
+    assert plans[live.table("entries")] == 1
+    links = spark.read.parquet(*tables.newest_buckets(spark, live.table("links")).values())
+    assert links.count() == links.select("incident_id", "lab_status").distinct().count()
