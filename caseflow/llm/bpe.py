@@ -22,6 +22,8 @@ from pyspark.sql import types as T
 
 from caseflow.llm.spans import ranges, slices, span_hashes, utf8
 
+_WIDE_SPACE = regex.compile(rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80")
+"""White space characters beyond ASCII, in UTF-8."""
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 CACHED_CHUNKS = 3 << 19
 """Distinct chunks whose ids a task remembers; it starts afresh beyond that."""
@@ -134,16 +136,20 @@ class Bpe:
 
         A chunk starts at a text's start, at a single space before a word, and between an ASCII letter
         and an ASCII mark. An apostrophe stays with the letters after it, and a bar with its neighbours,
-        so that contractions and special tokens stay whole.
+        so that contractions and special tokens stay whole. White space beyond ASCII and a text's end
+        count as white space here, since a run of white space before either is one token.
         """
         kind = _KIND[data]
-        before, after = kind[:-1], kind[1:]
+        for wide in _WIDE_SPACE.finditer(data.tobytes()):
+            kind[wide.start() : wide.end()] = _SPACE
+        before, after = kind[:-1], kind[1:].copy()
+        after[offsets[(offsets > 0) & (offsets < len(data))] - 1] = _SPACE
         cut = np.ones(len(data), bool)
         cut[1:] = (before == _LETTER) & (after >= _MARK) | (before == _MARK) & (after == _LETTER)
         spaced = (data[:-1] == 0x20) & (after != _SPACE)
         cut[1:] &= ~spaced
         cut[:-1] |= spaced
-        lines = (data[1:-1] == 0x0A) & (kind[:-2] != _SPACE) & (kind[2:] != _SPACE)  # a single line break is a token
+        lines = (data[1:-1] == 0x0A) & (kind[:-2] != _SPACE) & (after[1:] != _SPACE)  # a single line break is a token
         cut[1:-1] |= lines
         cut[2:] |= lines
         cut[offsets[offsets < len(data)]] = True

@@ -42,6 +42,10 @@ def test_ids_and_texts_equal_the_library(codec):
     check(codec, TEXTS)
 
 
+def test_white_space_beyond_ascii_stays_with_the_line_break_before_it(codec):
+    check(codec, ["1\n\xa0", "a\n\xa0b", "\xa0\n", "a\n\u3000", "a  ", "b"])
+
+
 def test_long_words_that_a_running_sum_confuses(codec):
     """The Thue-Morse word and its complement have equal polynomial hashes, whatever the base."""
     word = "".join("ab"[bin(i).count("1") % 2] for i in range(2048))
